@@ -1,0 +1,21 @@
+"""Joins against small sides whose size is checked before Spark is told to broadcast them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A side with at most this many rows is broadcast; a larger one is left to the planner (sort-merge
+# join, with adaptive execution splitting skewed partitions).
+BROADCAST_MAX_ROWS = 200_000
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; counts at most max_rows + 1 of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when its row count is proven small."""
+    side = F.broadcast(small) if is_small(small, max_rows) else small
+    return big.join(side, on=on, how=how)
