@@ -25,11 +25,12 @@ def snapshot_times(manifest: DataFrame, as_of: Column | None = None) -> DataFram
     latest such modified and snapshots published later are not visible.
     """
     m = manifest if as_of is None else manifest.where(F.col("modified") <= as_of)
-    return m.groupBy(*SNAPSHOT_KEYS).agg(
-        F.max("modified").alias("modified"),
-        F.min("fetched_at").alias("fetched_at"),
-        F.count_distinct("path").alias("files"),
-    )
+    aggs = [F.max("modified").alias("modified")]
+    if "fetched_at" in m.columns:
+        aggs.append(F.min("fetched_at").alias("fetched_at"))
+    if "path" in m.columns:
+        aggs.append(F.count_distinct("path").alias("files"))
+    return m.groupBy(*SNAPSHOT_KEYS).agg(*aggs)
 
 
 def _newest_first(times: DataFrame, order_col: str) -> Column:
