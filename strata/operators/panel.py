@@ -158,16 +158,19 @@ def year_bounds(silver: DataFrame, datasets: list[str], group_cols: tuple[str, .
     return lo, hi
 
 
-def gold_features(silver: DataFrame, measures: list[tuple[str, str]] | None = None) -> DataFrame:
+def gold_features(silver: DataFrame, measures: list[tuple[str, str]] | None = None, bounds=None) -> DataFrame:
     """The 22-column feature table from a long silver table holding the three preset datasets.
 
     Columns, in order: country, year, deaths, is_aggregate_region, death_rate_per_100k,
     incidence_per_1000, three lags of each measure, trailing means and changes of death rate and
-    deaths, who_region, year_normalized and improving.  Repeated keys are not removed.
+    deaths, who_region, year_normalized and improving.  Repeated keys are not removed.  ``bounds``
+    (least and greatest year) defaults to the bounds of ``silver``; pass the whole table's bounds
+    when ``silver`` holds only some entities.
     """
     measures = measures or preset_measures()
     panel = add_window_features(align(silver, measures))
-    lo, hi = year_bounds(silver, [ds for ds, _ in measures])
+    lo, hi = bounds if bounds is not None else year_bounds(silver, [ds for ds, _ in measures])
+    lo, hi = (F.lit(lo) if not isinstance(lo, Column) else lo), (F.lit(hi) if not isinstance(hi, Column) else hi)
     rate_change = F.col(f"{RATE_MEASURE}_yoy_pct")
     out = panel.select(
         "*",

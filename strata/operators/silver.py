@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.numbers import parse_number, parse_year
 from strata.functions.text import normalize_name, strip_ws
-from strata.operators.snapshots import latest_snapshots, rows_of
+from strata.operators.snapshots import latest_snapshots, pair_filter, rows_of
 from strata.presets import AGGREGATE_NAMES
 from strata.sources.tables import DatasetSpec, lookup_map
 
@@ -128,9 +128,20 @@ def newest_choice(manifest: DataFrame, datasets: list[str], as_of: Column | None
     return choice
 
 
+def newest_pairs(manifest: DataFrame, datasets: list[str], as_of: Column | None = None) -> list[tuple[str, str]]:
+    """(dataset_name, snapshot_id) of each named dataset's newest visible snapshot, resolved on the
+    driver before any bronze row is read; fails naming any dataset without one."""
+    m = manifest.where(F.col("dataset_name").isin(datasets))
+    pairs = [(r["dataset_name"], r["snapshot_id"]) for r in latest_snapshots(m, as_of=as_of).collect()]
+    missing = sorted(set(datasets) - {ds for ds, _ in pairs})
+    if missing:
+        raise LookupError(f"no visible bronze snapshot for dataset(s): {', '.join(missing)}")
+    return sorted(pairs)
+
+
 def newest_rows(rows: DataFrame, manifest: DataFrame, datasets: list[str], as_of: Column | None = None) -> DataFrame:
-    """Bronze rows of each named dataset's newest visible snapshot."""
-    return rows_of(rows, newest_choice(manifest, datasets, as_of))
+    """Bronze rows of each named dataset's newest visible snapshot (a literal filter on the scan)."""
+    return rows.where(pair_filter(newest_pairs(manifest, datasets, as_of)))
 
 
 def silver_clean(rows: DataFrame, manifest: DataFrame, specs: list[DatasetSpec], as_of: Column | None = None) -> DataFrame:

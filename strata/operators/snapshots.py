@@ -45,7 +45,11 @@ def latest_snapshots(manifest: DataFrame, order_col: str = "modified", as_of: Co
     ``by_stamp`` is the largest id and ``stale`` says the two differ.  Computed as one aggregation
     (a minimum over a sort key), which combines partially before the shuffle.
     """
-    times = snapshot_times(manifest, as_of)
+    return latest_from_times(snapshot_times(manifest, as_of), order_col)
+
+
+def latest_from_times(times: DataFrame, order_col: str = "modified") -> DataFrame:
+    """latest_snapshots over a table of per-snapshot times (dataset_name, snapshot_id, ``order_col``)."""
     best = F.min(F.struct(_newest_first(times, order_col).alias("key"), F.col(order_col).alias("t")))
     agg = times.groupBy("dataset_name").agg(best.alias("best"), F.max("snapshot_id").alias("by_stamp"))
     return agg.select(

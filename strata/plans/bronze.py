@@ -76,12 +76,22 @@ def compact(store: BronzeStore, staging_root: str) -> DataFrame:
     return store.rows().select("dataset_name", "snapshot_id", "source_file", "line_no", "record")
 
 
+def compact_into(rows: DataFrame, store: BronzeStore) -> DataFrame:
+    """Write the distinct rows of ``rows`` (bronze table layout) into ``store`` and read them back.
+
+    Each chunk folder is replaced in the job commit, so every snapshot switches to its compacted
+    rows at once.
+    """
+    chunk = F.regexp_extract(F.col("source_file"), r"([^/]+)$", 1)
+    distinct = audit.dedup_bronze(rows.withColumn("landed_file", F.lit(None).cast("string")), extra=("landed_file",))
+    store.write_rows(distinct.withColumn("chunk", chunk))
+    return store.own_rows().select("dataset_name", "snapshot_id", "source_file", "line_no", "record")
+
+
 def bronze_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Bronze without the copies retried writes left: one row per distinct row, records compared whole.
 
-    The given tables are loaded into a working store, compacted in place and read back.
+    The compacted rows are written to a fresh store under the working folder and read back.
     """
-    work = new_work_dir(spark, "bronze_dedup")
-    store = BronzeStore(spark, f"{work}/store")
-    store.import_tables(_rows(spark, root), _manifest(spark, root))
-    return compact(store, f"{work}/staging")
+    store = BronzeStore(spark, f"{new_work_dir(spark, 'bronze_dedup')}/store")
+    return compact_into(_rows(spark, root), store)

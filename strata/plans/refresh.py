@@ -95,15 +95,14 @@ def next_run_time(manifest: DataFrame, lines: DataFrame) -> datetime:
 
 
 def daily_run(spark: SparkSession, root: str) -> DataFrame:
-    """The scheduled run over the given tables: the existing bronze is loaded into a working store,
-    today's landed files are ingested into it, then silver and gold are refreshed."""
+    """The scheduled run over the given tables: a working store is layered over the existing bronze,
+    today's landed files are ingested into it, then silver and gold are refreshed from all of it."""
     lines = read_table(spark, root, "landed_lines")
     rows = read_table(spark, root, "bronze_rows")
     manifest = read_table(spark, root, "bronze_manifest")
     specs = load_registry(read_table(spark, root, "indicator_sources"))
     work = new_work_dir(spark, "daily_run")
-    store = BronzeStore(spark, f"{work}/bronze")
-    store.import_tables(rows, manifest)
+    store = BronzeStore(spark, f"{work}/bronze", base_rows=rows, base_manifest=manifest)
     result = daily_run_job(lines, specs, store, f"{work}/out", next_run_time(manifest, lines))
     return result.datasets
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import audit
 from strata.operators.panel import region_of
-from strata.operators.silver import annotate, measure_keys_of, newest_rows, silver_all_snapshots as all_snapshots
+from strata.operators.silver import annotate, clean_rows, measure_keys_of, newest_rows, silver_all_snapshots as all_snapshots
 from strata.session import materialize, new_work_dir
 from strata.sources.tables import DatasetSpec, load_registry, read_table
 
@@ -90,10 +90,10 @@ def silver_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Silver rows of all registered datasets, written once to the working folder and read back."""
+    """Silver rows of all registered datasets (the rules of run_silver), computed lazily."""
     rows, manifest, specs = _inputs(spark, root)
-    result = run_silver(rows, manifest, specs, new_work_dir(spark, "silver"))
-    return result.table(spark)
+    names = [s.dataset_name for s in specs]
+    return clean_rows(newest_rows(rows, manifest, names), measure_keys_of(specs), strict=True)
 
 
 def drop_audit(spark: SparkSession, root: str) -> DataFrame:
