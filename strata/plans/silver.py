@@ -62,7 +62,10 @@ def run_silver(
         .partitionBy("silver_name")
         .parquet(silver_path)
     )
-    with_rows = {r["dataset_name"] for r in staged.where(F.col("reason").isNull()).select("dataset_name").distinct().collect()}
+    drop_path = f"{out_root}/drop_audit"
+    audit.drop_audit(staged).write.mode("overwrite").parquet(drop_path)
+    drops = spark.read.parquet(drop_path)
+    with_rows = {r["dataset_name"] for r in drops.where(F.col("after") > 0).select("dataset_name").collect()}
     written = {silver_names[d] for d in with_rows}
     empty = spark.createDataFrame([], kept.drop("silver_name").schema)
     for name in sorted(set(silver_names.values()) - written):
@@ -70,9 +73,7 @@ def run_silver(
 
     quarantine_path = f"{out_root}/quarantine"
     audit.quarantine(staged).write.mode("overwrite").parquet(quarantine_path)
-    drop_path = f"{out_root}/drop_audit"
-    audit.drop_audit(staged).write.mode("overwrite").parquet(drop_path)
-    return SilverResult(silver_path, quarantine_path, spark.read.parquet(drop_path))
+    return SilverResult(silver_path, quarantine_path, drops)
 
 
 def _inputs(spark: SparkSession, root: str):

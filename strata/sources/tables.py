@@ -18,8 +18,19 @@ TABLE_NAMES = (
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table of the folder ``root``: ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """One table of the folder ``root``: ``<root>/<name>.parquet``, spread over the session's cores."""
+    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` redistributed round-robin when its scan yields fewer partitions than the session has
+    cores (a large file written as one row group is read by a single task).  Filters and column
+    pruning still reach the scan below the redistribution; a scan that is already wide enough is
+    returned unchanged, so on a cluster reading many files this adds nothing."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,9 @@ its own output:
 2. the preset datasets' newest visible snapshots are chosen from all manifest rows seen so far
    (a snapshot counts only once its manifest rows have arrived);
 3. silver is kept for the chosen snapshots: a newly chosen snapshot is cleaned in full, otherwise
-   only the batch's new rows of chosen snapshots are cleaned and added;
+   only the batch's new rows of chosen snapshots are cleaned and added.  Cleaning uses the lenient
+   rules (a fractional year drops its row), since while manifest rows are still arriving an older
+   snapshot can be the newest seen so far; on snapshots the strict rules accept, both agree;
 4. the entities affected are those of the newly cleaned rows, or all of them when a choice or the
    table's year bounds changed; the feature table is rebuilt only for the hash buckets holding
    affected entities and those buckets are replaced in place.
@@ -102,7 +104,7 @@ class GoldMaintainer:
         new_rows = all_rows.where(pair_filter(fresh)) if fresh else all_rows.limit(0)
         if kept:
             new_rows = new_rows.unionByName(rows.withColumn("batch", F.lit(batch_id).cast("long")).where(pair_filter(kept)))
-        cleaned = clean_rows(new_rows.drop("batch"), keys).withColumn("batch", F.lit(batch_id).cast("long"))
+        cleaned = clean_rows(new_rows.drop("batch"), keys, strict=False).withColumn("batch", F.lit(batch_id).cast("long"))
         cleaned.write.mode("overwrite").parquet(f"{self.root}/silver/batch={batch_id}")
 
         silver = self._read(f"{self.root}/silver", SILVER_SCHEMA).where(F.col("batch") <= batch_id)

@@ -19,7 +19,7 @@ def landed_frame(spark, lines, path=PATH):
     return spark.createDataFrame([(path, i, "x", T0, s) for i, s in enumerate(lines)], LINES_SCHEMA)
 
 
-# One header and the edge-case lines, CRLF-terminated; "·" in the cases below is a plain space.
+# Made up for the test: a header and deliberately malformed lines, CRLF-terminated.
 EDGE_LINES = [
     "Entity,Year,V\r",
     "A,2000,1\r",
@@ -100,6 +100,7 @@ def rec(entity, year, value):
     return {" Entity ": entity, "Code": "", "YEAR": year, "Sh Mlr Incd P3": value}
 
 
+# Made up for the test: records with padded, junk and missing texts.
 CLEANING_CASES = [
     rec(" Kenya\t", "2000", "300"),
     rec("Kenya", "2001.0", "2.8e2"),
