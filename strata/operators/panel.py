@@ -23,7 +23,6 @@ from strata.presets import (
     DEFAULT_REGION,
     ENTITY,
     FEATURE_PRESET,
-    FLAG,
     GOLD_COLUMNS,
     LAG_MEASURES,
     LAG_OFFSETS,

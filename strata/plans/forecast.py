@@ -82,3 +82,43 @@ def death_rate_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Each entity's next death rate forecast from the feature table's lags and trailing means."""
     gold = materialize(gold_features(spark, root), "forecast-gold")
     return forecast(gold)
+
+
+def backtest(gold: DataFrame, reg_param: float = 1e-6) -> DataFrame:
+    """Held-out accuracy of the forecast: each entity's last row is hidden from training and predicted
+    from its own lags and trailing mean (which use only earlier rows).
+
+    One row per region plus an 'ALL' row: scored entities, mean absolute error and root mean square
+    error of the predicted death rate against the actual one.
+    """
+    last = gold.groupBy("country").agg(F.max("year").alias("_last"))
+    tagged = gold.join(last, "country").withColumn("_held_out", F.col("year") == F.col("_last"))
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    rows = tagged.select(
+        "country",
+        "who_region",
+        "_held_out",
+        finite(F.col(RATE)).alias("label"),
+        finite(F.col(f"{RATE}_lag1")).alias("lag1"),
+        finite(F.col(f"{RATE}_lag2")).alias("lag2"),
+        finite(F.col(f"{RATE}_lag3")).alias("lag3"),
+        F.col(f"{RATE}_rolling3").alias("rolling3"),
+    ).dropna(subset=["label", *FEATURES])
+    train = assembler.transform(rows.where(~F.col("_held_out")))
+    test = assembler.transform(rows.where(F.col("_held_out")))
+    model = LinearRegression(solver="normal", regParam=reg_param, labelCol="label").fit(train)
+    err = model.transform(test).withColumn("_e", F.col("prediction") - F.col("label"))
+    stats = [
+        F.count_distinct("country").alias("entities"),
+        F.avg(F.abs("_e")).alias("mae"),
+        F.sqrt(F.avg(F.col("_e") * F.col("_e"))).alias("rmse"),
+    ]
+    per_region = err.groupBy("who_region").agg(*stats)
+    overall = err.agg(*stats).select(F.lit("ALL").alias("who_region"), "entities", "mae", "rmse")
+    return per_region.unionByName(overall)
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy of the death-rate forecast, per health region and overall."""
+    gold = materialize(gold_features(spark, root), "backtest-gold")
+    return backtest(gold)

@@ -203,3 +203,20 @@ def all_indicator_features(spark: SparkSession, root: str) -> DataFrame:
         P.trailing_mean("value", w).alias("rolling3"),
         P.pct_change("value", w).alias("yoy_pct"),
     )
+
+
+def region_rollup(gold: DataFrame) -> DataFrame:
+    """Per health region and year, over non-aggregate rows of the feature table: reporting entities,
+    total deaths, mean of the finite death rates and rows whose death rate improved."""
+    rows = gold.where(~F.col("is_aggregate_region"))
+    return rows.groupBy("who_region", PERIOD).agg(
+        F.count_distinct(F.when(F.col(RATE_MEASURE).isNotNull() | F.col("deaths").isNotNull(), F.col(ENTITY))).alias("entities"),
+        F.sum("deaths").alias("deaths"),
+        F.avg(P.finite(F.col(RATE_MEASURE))).alias("death_rate_mean"),
+        F.sum("improving").cast("long").alias("improving_rows"),
+    )
+
+
+def region_year_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table rolled up to health regions per year."""
+    return region_rollup(gold_features(spark, root))

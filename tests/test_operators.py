@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-import itertools
 import random
-from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import audit
