@@ -17,9 +17,15 @@ TABLE_NAMES = (
 )
 
 
+# Tables that grow with the data and whose rows are parsed one by one (records, lines, documents).
+ROW_HEAVY_TABLES = ("bronze_rows", "landed_lines", "envelope_docs")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table of the folder ``root``: ``<root>/<name>.parquet``, spread over the session's cores."""
-    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
+    """One table of the folder ``root``: ``<root>/<name>.parquet``; row-heavy tables are spread
+    over the session's cores when their files yield too few partitions."""
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in ROW_HEAVY_TABLES else df
 
 
 def spread(df: DataFrame) -> DataFrame:
