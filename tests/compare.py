@@ -1,4 +1,8 @@
-"""Comparing query results as multisets of rows, independent of engine-specific value types."""
+"""Comparing query results as multisets of rows, independent of engine-specific value types.
+
+Doubles are compared with a relative tolerance, because two engines may add the same values in a
+different order: rows are sorted on a coarse form of every value, then matched pairwise.
+"""
 
 from __future__ import annotations
 
@@ -7,20 +11,16 @@ import math
 from collections import Counter
 from decimal import Decimal
 
+REL_TOL = 1e-9
+
 
 def norm_value(v):
-    """A hashable, engine-neutral form of one value; doubles rounded to 10 significant digits."""
-    if v is None:
-        return None
-    if isinstance(v, bool):
+    """A hashable, engine-neutral form of one value (doubles kept exact)."""
+    if v is None or isinstance(v, bool):
         return v
     if isinstance(v, (float, Decimal)):
         f = float(v)
-        if math.isnan(f):
-            return "nan"
-        if math.isinf(f):
-            return f
-        return float(f"{f:.10g}")
+        return "nan" if math.isnan(f) else f
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -34,18 +34,41 @@ def norm_value(v):
     return v
 
 
-def norm_rows(rows) -> Counter:
-    return Counter(tuple(norm_value(x) for x in r) for r in rows)
+def _coarse(v):
+    if isinstance(v, float):
+        return (2, float(f"{v:.6g}")) if math.isfinite(v) else (3, v)
+    if v is None:
+        return (0, 0)
+    if isinstance(v, tuple):
+        return (4, tuple(_coarse(x) for x in v))
+    return (1, str(type(v)), v)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=REL_TOL, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def norm_rows(rows) -> list:
+    """Rows as sorted tuples of normalised values."""
+    out = [tuple(norm_value(x) for x in r) for r in rows]
+    return sorted(out, key=lambda r: tuple(_coarse(x) for x in r))
+
+
+def same_rows(a: list, b: list) -> bool:
+    """True when two normalised, sorted row lists are equal up to the double tolerance."""
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
 
 
-def diff(left: Counter, right: Counter, limit: int = 5) -> str:
-    """A short description of how two multisets of rows differ."""
-    only_l = list((left - right).elements())[:limit]
-    only_r = list((right - left).elements())[:limit]
-    return (
-        f"{sum(left.values())} vs {sum(right.values())} rows; "
-        f"only in first: {only_l}; only in second: {only_r}"
-    )
+def diff(left: list, right: list, limit: int = 5) -> str:
+    """A short description of how two row lists differ."""
+    lc, rc = Counter(left), Counter(right)
+    only_l = list((lc - rc).elements())[:limit]
+    only_r = list((rc - lc).elements())[:limit]
+    return f"{len(left)} vs {len(right)} rows; only in first: {only_l}; only in second: {only_r}"
 
 
 def duckdb_rows(root: str, sql: str, tables) -> tuple[list[str], list]:

@@ -130,3 +130,13 @@ def test_all_indicator_features_against_pandas_outer_merge(spark, sf0001):
         assert got["value"].fillna(-1e300).tolist() == expect["value"].fillna(-1e300).tolist()
         assert got["lag1"].fillna(-1e300).tolist() == expect["lag1"].fillna(-1e300).tolist()
         assert got["lag3"].fillna(-1e300).tolist() == expect["lag3"].fillna(-1e300).tolist()
+
+
+def test_forecast_backtest_scores_held_out_rows(spark, sf001):
+    from strata.plans.forecast import forecast_backtest
+
+    rows = {r["who_region"]: r for r in forecast_backtest(spark, sf001).collect()}
+    overall = rows["ALL"]
+    assert overall["entities"] > 0
+    assert 0 <= overall["mae"] <= overall["rmse"]
+    assert sum(r["entities"] for k, r in rows.items() if k != "ALL") == overall["entities"]
