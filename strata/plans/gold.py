@@ -7,7 +7,7 @@ working folder (partitioned by dataset), so every panel job parses bronze a sing
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from strata.session import materialize
 from strata.sources.tables import load_registry, read_table
 
 PRESET_NAMES = [p.dataset_name for p in FEATURE_PRESET]
-DEFAULT_AS_OF = datetime(2026, 12, 1, 0, 0, 0)
+DEFAULT_AS_OF = datetime(2026, 12, 1, 0, 0, 0, tzinfo=timezone.utc)
 
 
 def preset_silver(rows: DataFrame, manifest: DataFrame, as_of: Column | None = None) -> DataFrame:
@@ -104,8 +104,15 @@ def panel_sort(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_as_of(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The feature table as it was at ``as_of`` (UTC): only manifest rows modified by then count."""
-    ts = F.lit(as_of).cast("timestamp") if isinstance(as_of, datetime) else F.to_timestamp(F.lit(as_of))
+    """The feature table as it was at ``as_of``: only manifest rows modified by then count.
+
+    A naive datetime or a text timestamp is read as UTC.
+    """
+    if isinstance(as_of, datetime):
+        moment = as_of if as_of.tzinfo else as_of.replace(tzinfo=timezone.utc)
+        ts = F.timestamp_micros(F.lit(int(moment.timestamp() * 1_000_000)))
+    else:
+        ts = F.to_utc_timestamp(F.to_timestamp(F.lit(as_of)), "UTC")
     return build_gold(read_table(spark, root, "bronze_rows"), read_table(spark, root, "bronze_manifest"), ts)
 
 

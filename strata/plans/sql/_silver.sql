@@ -2,7 +2,7 @@ reg AS (
     SELECT dataset_name, lower(measure_column) AS mkey FROM indicator_sources
 ),
 snap AS (
-    SELECT dataset_name, snapshot_id, max(modified) AS modified FROM bronze_manifest GROUP BY dataset_name, snapshot_id
+    SELECT dataset_name, snapshot_id, max(modified) AS modified FROM visible_manifest GROUP BY dataset_name, snapshot_id
 ),
 newest AS (
     SELECT dataset_name, snapshot_id FROM snap

@@ -1,2 +1,2 @@
-WITH {{silver}}, {{panel}}
+WITH {{all_manifest}}, {{silver}}, {{panel}}
 SELECT * FROM gold

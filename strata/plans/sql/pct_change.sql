@@ -1,2 +1,2 @@
-WITH {{silver}}, {{panel}}
+WITH {{all_manifest}}, {{silver}}, {{panel}}
 SELECT country, year, death_rate_per_100k_yoy_pct, deaths_yoy_pct, improving FROM gold

@@ -1,4 +1,4 @@
-WITH {{silver}}
+WITH {{all_manifest}}, {{silver}}
 SELECT DISTINCT country,
        CASE
            WHEN country IN ('Nigeria', 'Kenya', 'Tanzania', 'Uganda', 'Ghana', 'Mozambique') THEN 'AFRO'

@@ -1,2 +1,2 @@
-WITH {{silver}}
+WITH {{all_manifest}}, {{silver}}
 SELECT dataset_name, country, year, value, is_aggregate_region FROM silver

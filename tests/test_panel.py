@@ -111,7 +111,22 @@ def test_changing_a_row_never_changes_its_own_or_earlier_lags(spark):
     assert all(before[y] == after[y] for y in range(1990, 1996))
 
 
-def test_gold_plan_has_one_window_and_no_python(spark):
-    plan = P.gold_features(golden(spark))._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan
-    assert plan.count("Window [") + plan.count("Window(") <= 1 or plan.count(" Window ") <= 1
+def window_children(plan: str) -> list[str]:
+    """For every Window node of a physical plan string, the first exchange found below it."""
+    lines = plan.splitlines()
+    found = []
+    for i, line in enumerate(lines):
+        if "Window [" in line:
+            below = next((x for x in lines[i + 1 :] if "Exchange" in x), "")
+            found.append(below)
+    return found
+
+
+def test_gold_plan_has_one_partitioned_window_and_no_python(spark):
+    gold = P.gold_features(golden(spark))
+    plan = gold._jdf.queryExecution().executedPlan().toString()
+    assert not any(w in plan for w in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython"))
+    exchanges = window_children(plan)
+    assert len(exchanges) == 1
+    assert "hashpartitioning(country" in exchanges[0]
+    assert "SinglePartition" not in exchanges[0]
