@@ -1,24 +1,19 @@
 reg AS (
     SELECT dataset_name, lower(measure_column) AS mkey FROM indicator_sources
 ),
-snap AS (
-    SELECT dataset_name, snapshot_id, max(modified) AS modified FROM visible_manifest GROUP BY dataset_name, snapshot_id
-),
-newest AS (
-    SELECT dataset_name, snapshot_id FROM snap
-    QUALIFY row_number() OVER (PARTITION BY dataset_name ORDER BY modified DESC, snapshot_id) = 1
-),
 rec AS (
     SELECT b.dataset_name, b.snapshot_id, b.source_file, b.line_no, reg.mkey,
            list_reverse(list_transform(map_keys(b.record), lambda k: replace(trim(lower(k), {{ws}}), ' ', '_'))) AS ks,
            list_reverse(map_values(b.record)) AS vs
-    FROM bronze_rows b JOIN newest USING (dataset_name, snapshot_id) JOIN reg USING (dataset_name)
+    FROM bronze_rows b JOIN chosen USING (dataset_name, snapshot_id) JOIN reg USING (dataset_name)
 ),
 txt AS (
     SELECT dataset_name, snapshot_id, source_file, line_no,
            vs[list_position(ks, 'entity')] AS entity_text,
            vs[list_position(ks, 'year')] AS year_text,
-           vs[list_position(ks, mkey)] AS measure_text
+           vs[list_position(ks, mkey)] AS measure_text,
+           list_position(ks, 'entity') IS NOT NULL AND list_position(ks, 'year') IS NOT NULL
+               AND list_position(ks, mkey) IS NOT NULL AS has_keys
     FROM rec
 ),
 num AS (
@@ -32,8 +27,8 @@ num AS (
 typed AS (
     SELECT dataset_name, snapshot_id, source_file, line_no, year_text, measure_text,
            coalesce(trim(entity_text, {{ws}}), 'None') AS country,
-           CASE WHEN isfinite(year_num) AND year_num = floor(year_num) THEN CAST(year_num AS BIGINT) END AS year,
-           value
+           CASE WHEN has_keys AND isfinite(year_num) AND year_num = floor(year_num) THEN CAST(year_num AS BIGINT) END AS year,
+           CASE WHEN has_keys THEN value END AS value
     FROM num
 ),
 annotated AS (

@@ -1,4 +1,4 @@
-WITH {{all_manifest}}, {{silver}}
+WITH {{all_manifest}}, {{newest}}, {{silver}}
 SELECT dataset_name, snapshot_id, count(*)::BIGINT AS before, count(*) FILTER (WHERE reason IS NULL)::BIGINT AS after,
        count(*) FILTER (WHERE reason IS NOT NULL)::BIGINT AS dropped,
        count(*) FILTER (WHERE reason = 'year')::BIGINT AS no_year,

@@ -1,2 +1,2 @@
-WITH {{all_manifest}}, {{silver}}, {{panel}}
+WITH {{all_manifest}}, {{newest}}, {{silver}}, {{panel}}
 SELECT * FROM gold

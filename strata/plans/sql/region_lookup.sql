@@ -1,4 +1,4 @@
-WITH {{all_manifest}}, {{silver}}
+WITH {{all_manifest}}, {{newest}}, {{silver}}
 SELECT DISTINCT country,
        CASE
            WHEN country IN ('Nigeria', 'Kenya', 'Tanzania', 'Uganda', 'Ghana', 'Mozambique') THEN 'AFRO'

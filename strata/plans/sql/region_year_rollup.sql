@@ -1,4 +1,4 @@
-WITH {{all_manifest}}, {{silver}}, {{panel}}
+WITH {{all_manifest}}, {{newest}}, {{silver}}, {{panel}}
 SELECT who_region, year,
        count(DISTINCT CASE WHEN death_rate_per_100k IS NOT NULL OR deaths IS NOT NULL THEN country END)::BIGINT AS entities,
        sum(deaths) AS deaths,
