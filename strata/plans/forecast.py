@@ -86,7 +86,9 @@ def death_rate_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def backtest(gold: DataFrame, reg_param: float = 1e-6) -> DataFrame:
     """Held-out accuracy of the forecast: each entity's last row is hidden from training and predicted
-    from its own lags and trailing mean (which use only earlier rows).
+    from its own lags and trailing mean (which use only earlier rows), the way ``forecast`` would:
+    by the model when that row's history is complete and enough training rows exist, else by the
+    trailing mean.
 
     One row per region plus an 'ALL' row: scored entities, mean absolute error and root mean square
     error of the predicted death rate against the actual one.
@@ -103,11 +105,22 @@ def backtest(gold: DataFrame, reg_param: float = 1e-6) -> DataFrame:
         finite(F.col(f"{RATE}_lag2")).alias("lag2"),
         finite(F.col(f"{RATE}_lag3")).alias("lag3"),
         F.col(f"{RATE}_rolling3").alias("rolling3"),
-    ).dropna(subset=["label", *FEATURES])
-    train = assembler.transform(rows.where(~F.col("_held_out")))
-    test = assembler.transform(rows.where(F.col("_held_out")))
-    model = LinearRegression(solver="normal", regParam=reg_param, labelCol="label").fit(train)
-    err = model.transform(test).withColumn("_e", F.col("prediction") - F.col("label"))
+    ).where(F.col("label").isNotNull())
+    complete = rows.dropna(subset=list(FEATURES))
+    train = assembler.transform(complete.where(~F.col("_held_out")))
+    held = rows.where(F.col("_held_out") & F.col("rolling3").isNotNull())
+    if train.limit(len(FEATURES) + 2).count() > len(FEATURES) + 1:
+        model = LinearRegression(solver="normal", regParam=reg_param, labelCol="label").fit(train)
+        scored = model.transform(assembler.transform(held.dropna(subset=list(FEATURES)))).select(
+            "country", "who_region", "label", "prediction"
+        )
+        rest = held.join(scored.select("country"), "country", "left_anti").select(
+            "country", "who_region", "label", F.col("rolling3").alias("prediction")
+        )
+        predicted = scored.unionByName(rest)
+    else:
+        predicted = held.select("country", "who_region", "label", F.col("rolling3").alias("prediction"))
+    err = predicted.withColumn("_e", F.col("prediction") - F.col("label"))
     stats = [
         F.count_distinct("country").alias("entities"),
         F.avg(F.abs("_e")).alias("mae"),
