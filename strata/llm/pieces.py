@@ -42,6 +42,7 @@ class PieceModel:
         # Without a piece that has a space after another character, every path has a boundary before a word.
         self.words_apart = not any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
         self.known: dict[str, bytes] = {}
+        self.known_before: dict[str, bytes] = {}
 
     def search(self, chars: str) -> Iterator[int]:
         """Ids of the best path, given out as soon as all paths still open share a boundary."""
@@ -84,9 +85,9 @@ class PieceModel:
     def _word(self, word: str) -> bytes:
         found = self.known.get(word)
         if found is None:
-            if len(self.known) >= CACHED_WORDS:
-                self.known.clear()
-            found = np.fromiter(self.search(word), np.int32).tobytes()
+            found = self.known_before.get(word) or np.array(list(self.search(word)), np.int32).tobytes()
+            if len(self.known) >= CACHED_WORDS:  # frequent words move on to the next dictionary
+                self.known, self.known_before = {}, self.known
             if len(word) < 64:
                 self.known[word] = found
         return found

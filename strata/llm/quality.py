@@ -133,25 +133,46 @@ class QualityNetwork:
         return score(features)
 
 
-def train_quality_network(
-    rows: DataFrame, sample_rows: int = 20_000, hidden: int = 48, epochs: int = 60, rate: float = 3e-3
-) -> QualityNetwork:
-    """Fit the network on ``rows`` (features, label 0 or 1).
+@dataclass
+class QualityModel:
+    """Word vectors and the network over them."""
+
+    vectors: np.ndarray
+    network: QualityNetwork
+
+    def column(self, text: str | Column) -> Column:
+        """The probability that a text is of good quality; an empty or null text has one, too."""
+        return self.network.column(pooled_column(self.vectors, text))
+
+
+def train_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> QualityModel:
+    """Word vectors from every text of ``docs`` (doc_id, text), and a network fitted to ``labels`` (doc_id, label).
+
+    Labels are 0 or 1, other rows are left out.  The network is fitted on the texts of about
+    ``sample_rows`` labels at most, chosen by a hash of the doc_id.
+    """
+    vectors = word_vectors(docs)
+    labels = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int").alias("label")).distinct()
+    share = min(1.0, sample_rows / max(1, labels.count()))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # no more than the sample's ids
+    rows = texts.select(pooled_column(vectors, "text").alias("features"), "label").distinct().toPandas()
+    return QualityModel(vectors, fit_quality_network(rows))
+
+
+def fit_quality_network(rows: pd.DataFrame, hidden: int = 48, epochs: int = 60, rate: float = 3e-3) -> QualityNetwork:
+    """Fit the network on ``rows`` (features, label); a fifth of them only sets the temperature.
 
-    At most about ``sample_rows`` rows, chosen by a hash of their features, reach the driver; equal
-    rows count once.  A fifth of them only sets the temperature.  Without rows every score is one half.
+    Without rows every score is one half.
     """
-    rows = rows.where(F.col("label").isin(0, 1)).select("features", F.col("label").cast("int").alias("label"))
-    share = min(1.0, sample_rows / max(1, rows.count()))
-    chosen = rows.where(F.pmod(F.xxhash64("features"), F.lit(1 << 30)) < share * (1 << 30)).distinct().toPandas()
     size = 4 * WIDTH + 1
     random = np.random.default_rng(5)
     layers = [random.normal(0, (2 / size) ** 0.5, (size, hidden)), np.zeros(hidden), np.zeros((hidden, 2)), np.zeros(2)]
-    if chosen.empty:
+    if rows.empty:
         return QualityNetwork(np.zeros(size), np.ones(size), layers)
-    chosen = chosen.sort_values(["features", "label"]).sample(frac=1, random_state=3)
-    x = np.stack([np.frombuffer(r, np.float32) for r in chosen["features"]]).astype(float)
-    y = chosen["label"].to_numpy()
+    rows = rows.sort_values(["features", "label"]).sample(frac=1, random_state=3)
+    x = np.stack([np.frombuffer(r, np.float32) for r in rows["features"]]).astype(float)
+    y = rows["label"].to_numpy()
     network = QualityNetwork(x.mean(axis=0), x.std(axis=0) + 1e-6, layers)
     held = len(x) // 5
     _descend(network, x[held:], y[held:], epochs, rate, random)

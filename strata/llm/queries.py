@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.archives import read_archives, write_archives
+from strata.llm.benchmarks import benchmark_indexes, leaks_column
 from strata.llm.language import train_language_model
+from strata.llm.licences import licence_column
 from strata.llm.lm import score_texts
 from strata.llm.minhash import near_duplicates
 from strata.llm.pieces import PieceModel, decode_column, encode_column
-from strata.llm.quality import pooled_column, train_quality_network, word_vectors
-from strata.session import materialize
+from strata.llm.quality import train_quality_model
+from strata.llm.tokens import read_token_blocks, write_token_blocks
+from strata.llm.vectors import linked_vectors
+from strata.session import new_work_dir
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -32,12 +37,9 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality score of every document, with one fold in five held out from training."""
     docs = _table(spark, sf_dir, "documents")
-    vectors = word_vectors(docs)
-    features = materialize(
-        docs.select("doc_id", (_fold(5) == 0).alias("held_out"), pooled_column(vectors, "text").alias("features")), "pooled")
-    labels = _table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    network = train_quality_network(features.where("NOT held_out").join(labels, "doc_id"))
-    return features.select("doc_id", "held_out", network.column("features").alias("score")).withColumn(
+    labels = _table(spark, sf_dir, "labels").where(_fold(5) != 0).select("doc_id", F.col("quality").alias("label"))
+    model = train_quality_model(docs, labels)
+    return docs.select("doc_id", (_fold(5) == 0).alias("held_out"), model.column("text").alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int"))
 
 
@@ -60,3 +62,33 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text", encode_column(model, "text").alias("ids"))
     same = decode_column(model, "ids") == F.coalesce("text", F.lit(""))
     return docs.select("doc_id", "ids", F.size("ids").alias("n_pieces"), same.alias("round_trip"))
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the token ids of every document as compressed blocks and list what the files hold."""
+    path = new_work_dir(spark, "tokens")
+    write_token_blocks(_table(spark, sf_dir, "documents"), path)
+    return read_token_blocks(spark.read.parquet(path))
+
+
+def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive every page as a WARC record and list the records read back from the archives."""
+    return read_archives(write_archives(_table(spark, sf_dir, "pages"), new_work_dir(spark, "archives")))
+
+
+def duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of at least 0.9."""
+    return linked_vectors(_table(spark, sf_dir, "embeddings"))
+
+
+def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document states, with the place of each statement."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", licence_column("text").alias("found"))
+    return docs.select("doc_id", F.array_distinct("found.licence").alias("licences"), "found")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that hold a passage of a benchmark item, one row for each passage."""
+    indexes = benchmark_indexes(_table(spark, sf_dir, "benchmark"))
+    docs = _table(spark, sf_dir, "documents").select("doc_id", leaks_column(indexes, "text").alias("leaks"))
+    return docs.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
