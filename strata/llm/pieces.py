@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterator
 
@@ -23,9 +24,9 @@ class PieceModel:
     UTF-8 bytes, so decoding gives back exactly the text.
     """
 
-    def __init__(self, path: str | None = None):
-        path = path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
+    def __init__(self, model_file: bytes):
+        model = sentencepiece.SentencePieceProcessor(model_proto=model_file)
+        self.model_file = model_file
         self.pieces: dict[str, tuple[float, int]] = {}
         self.byte_ids = [0] * 256
         self.spelled = [b""] * model.vocab_size()
@@ -44,6 +45,9 @@ class PieceModel:
         self.known: dict[str, bytes] = {}
         self.known_before: dict[str, bytes] = {}
 
+    def __reduce__(self):
+        return piece_model_of, (self.model_file,)
+
     def search(self, chars: str) -> Iterator[int]:
         """Ids of the best path, given out as soon as all paths still open share a boundary."""
         longest, get = self.longest, self.pieces.get
@@ -120,6 +124,18 @@ class PieceModel:
         return b"".join(map(self.spelled.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
 
 
+@functools.lru_cache(maxsize=1)
+def piece_model_of(model_file: bytes) -> PieceModel:
+    """One model for all tasks of a Python worker, with the words it has met."""
+    return PieceModel(model_file)
+
+
+def load_piece_model(path: str | None = None) -> PieceModel:
+    """Read a model file with byte pieces; by default the one in the folder TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return piece_model_of(file.read())
+
+
 def encode_column(model: PieceModel, text: str | Column) -> Column:
     """Ids of a text column, as array<int>; null and empty texts give an empty array."""
 

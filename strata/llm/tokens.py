@@ -7,6 +7,7 @@ tell which symbols cover a range of ids, so a document is decoded without the re
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import zlib
@@ -25,7 +26,6 @@ LEAST_COUNT = 24
 CACHED_UNITS = 250_000
 END_ID = 0
 SPACE = "\u0120"  # how a byte-level vocabulary writes a space
-PLAIN_WORD = re.compile(r" [^\s]+")
 STORED = (
     "shard int, block int, n_ids long, doc_ids binary, doc_lengths binary, "
     "first_rule long, rules binary, rule_lengths binary, sequence binary, wide boolean"
@@ -65,9 +65,9 @@ class TokenEncoder:
                 else:
                     known[unit] = b""
                     missing.append(unit)
-        words = [unit for unit in missing if PLAIN_WORD.fullmatch(unit)]
-        known.update(zip(words, self._encode_words(words)))
-        others = [unit for unit in missing if not PLAIN_WORD.fullmatch(unit)]
+        words = [unit for unit in missing if unit.rfind(" ") == 0]
+        self._learn_words(words)
+        others = [unit for unit in missing if unit.rfind(" ") != 0]
         for unit, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             known[unit] = np.array(found.ids, np.uint32).tobytes()
         out = [np.frombuffer(b"".join(map(known.__getitem__, units)), np.uint32) for units in split]
@@ -76,16 +76,24 @@ class TokenEncoder:
         return out
 
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """Words that each begin with their only space, encoded in one go and told apart by it."""
-        ids = np.array(self.tokenizer.encode("".join(words), add_special_tokens=False).ids, np.uint32)
-        starts = np.flatnonzero(self.begins_with_space[ids]) if len(ids) else []
-        for low, high in zip(starts, [*starts[1:], len(ids)]):
-            yield ids[low:high].tobytes()
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode units that each begin with their only space in one go, and tell them apart by it."""
+        (found,) = self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(found.ids, np.uint32)
+        starts = (4 * np.flatnonzero(self.begins_with_space[ids])).tolist() if len(ids) else []
+        data = ids.tobytes()
+        for word, low, high in zip(words, starts, [*starts[1:], len(data)], strict=True):
+            self.known[word] = data[low:high]
+
+
+@functools.lru_cache(maxsize=1)
+def encoder_of(tokenizer_json: str) -> TokenEncoder:
+    """One encoder for all tasks of a Python worker, with the words it has met."""
+    return TokenEncoder(tokenizer_json)
 
 
 def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Re-Pair: replace frequent pairs of neighbours by new symbols until a round saves under one per cent.
+    """Re-Pair: replace frequent pairs of neighbours by new symbols until a round saves under four per cent.
 
     Returns the rules (pairs of symbols; rule k is the symbol first_rule + k), the number of ids each
     expands to, and the remaining sequence.  A round takes many pairs at once, none of which begins with
@@ -105,14 +113,20 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray,
                 lefts.add(left)
                 rights.add(right)
                 chosen.append(k)
-        if not chosen or counts[chosen].sum() < len(sequence) // 100:
+        if not chosen or counts[chosen].sum() < len(sequence) // 25:
             break
         chosen = pairs[np.sort(chosen)]
         new = first_rule + len(lengths)
-        slot = np.minimum(np.searchsorted(chosen, codes), len(chosen) - 1)
-        at = np.flatnonzero(chosen[slot] == codes)
-        sequence[at] = new + slot[at]
-        sequence = np.delete(sequence, at + 1)
+        roles = np.zeros(new, np.uint8)
+        roles[list(lefts)], roles[list(rights)] = 1, 2
+        role = roles[sequence]
+        at = np.flatnonzero((role[:-1] == 1) & (role[1:] == 2))
+        slot = np.minimum(np.searchsorted(chosen, codes[at]), len(chosen) - 1)
+        hit = chosen[slot] == codes[at]
+        sequence[at[hit]] = new + slot[hit]
+        keep = np.ones(len(sequence), bool)
+        keep[at[hit] + 1] = False
+        sequence = sequence[keep]
         pair = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
         lengths = np.concatenate([lengths, symbol_lengths(pair, first_rule, lengths).sum(axis=1, dtype=np.uint32)])
         rules.append(pair)
@@ -155,7 +169,7 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str | None =
         tokenizer_json = file.read()
 
     def blocks(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TokenEncoder(tokenizer_json)
+        encoder = encoder_of(tokenizer_json)
         first_rule = encoder.tokenizer.get_vocab_size()
         shard, number, doc_ids, waiting, size = TaskContext.get().partitionId(), 0, [], [], 0
 
