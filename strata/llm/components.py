@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.session import materialize
 
 
+def local_roots(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id in the component of each row and column of a link matrix, given their ids."""
+    while True:
+        rows = np.minimum(left, [right[line].min() for line in near])
+        columns = np.minimum(right, [rows[line].min() for line in near.T])
+        if (rows == left).all() and (columns == right).all():
+            return rows, columns
+        left, right = rows, columns
+
+
 def _stars(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Link the neighbours of every node to the smallest id around it."""
     smallest = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root")).withColumnRenamed("a", "hub")

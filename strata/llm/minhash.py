@@ -10,15 +10,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.components import connected_components
+from strata.llm.components import connected_components, local_roots
 from strata.llm.words import shingle_hashes, word_hashes
 from strata.session import materialize
 
 BANDS, ROWS = 20, 4
 COORDINATES = BANDS * ROWS
 SHIFTS = (np.arange(COORDINATES, dtype=np.uint64) * 0x9E3779B9 % (1 << 32)).astype(np.uint32)[:, None]
-SLICE = 2000
-BUNDLE = 20_000
+SLICE = 500_000
+BUNDLE = 1_000_000
 
 
 def shingle_sets(texts: Iterable[bytes | None], size: int) -> Iterator[np.ndarray]:
@@ -59,17 +59,21 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
     return texts.mapInPandas(sign, "doc_id long, n_shingles long, key binary, signature binary")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets have 100 * intersection >= percent * union."""
-    pairs = materialize(pairs, "pairs")
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.join(ids, "doc_id", "left_semi").select("doc_id", F.col("text").cast("binary").alias("text"))
+def _sets_of(ids: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The shingle sets (id, items) of the documents in ``ids`` (doc_id)."""
+    texts = docs.join(ids.distinct(), "doc_id", "left_semi").select("doc_id", F.col("text").cast("binary").alias("text"))
 
     def as_sets(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             yield pd.DataFrame({"id": part["doc_id"], "items": [s.tobytes() for s in shingle_sets(part["text"], size)]})
 
-    sets = materialize(texts.mapInPandas(as_sets, "id long, items binary"), "shingles")
+    return materialize(texts.mapInPandas(as_sets, "id long, items binary"), "shingles")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets have 100 * intersection >= percent * union."""
+    pairs = materialize(pairs, "pairs")
+    sets = _sets_of(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), docs, size)
     both = pairs.join(sets.toDF("a", "items_a"), "a").join(sets.toDF("b", "items_b"), "b")
 
     def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,44 +88,64 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     return both.mapInPandas(compare, "a long, b long").distinct()
 
 
-def _pairs_across(bands: DataFrame, reps: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a band but no component yet, and whose signatures allow the similarity.
-
-    A bucket is cut into slices of about SLICE documents; every pair of slices is a piece of work of
-    its own, and small pieces are bundled.  Pairs that are unlikely by more than six standard
-    deviations of the signature's estimate are left out.
+def _common(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of every set in ``left`` with every set in ``right``."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    items = np.concatenate(sets)
+    order = np.argsort(items, kind="stable")
+    items, owner = items[order], owner[order]
+    column = np.cumsum(np.concatenate([[0], items[1:] != items[:-1]]))
+    shared = np.bincount(column)[column] > 1
+    owner, (_, column) = owner[shared], np.unique(column[shared], return_inverse=True)
+    total = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, int(column.max(initial=-1)) + 1, 4096):
+        low, high = np.searchsorted(column, [at, at + 4096])
+        members = np.zeros((len(sets), 4096), np.float32)
+        members[owner[low:high], column[low:high] - at] = 1
+        total += members[left] @ members[right].T
+    return total
+
+
+def _links_across(bands: DataFrame, reps: DataFrame, components: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between documents that share a band but no component yet, as (document, root) pairs.
+
+    A bucket is cut into slices of about SLICE shingles; every pair of slices is a piece of work that
+    holds its full sets, and small pieces are bundled.  Only what connects a piece leaves it, so that a
+    group of similar documents never becomes a list of its pairs.
     """
-    at_least = percent / 100 - 6 * (percent / 100 * (1 - percent / 100) / COORDINATES) ** 0.5
-    known = bands.join(components.withColumnRenamed("id", "rep"), "rep", "left").select(
-        "bucket", "rep", F.coalesce("component_id", "rep").alias("component_id")
-    )
-    open_buckets = known.groupBy("bucket").agg(
-        F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.count("*").alias("n")
-    ).where("low < high").select("bucket", F.ceil(F.col("n") / SLICE).cast("int").alias("slices"))
-    open_buckets = materialize(open_buckets, "open")
+    known = bands.join(components.withColumnRenamed("id", "rep"), "rep", "left").join(
+        reps.select(F.col("doc_id").alias("rep"), "n_shingles"), "rep").select(
+        "bucket", "rep", "n_shingles", F.coalesce("component_id", "rep").alias("component_id"))
+    open_buckets = materialize(
+        known.groupBy("bucket").agg(
+            F.min("component_id").alias("least"), F.max("component_id").alias("most"), F.sum("n_shingles").alias("n"))
+        .where("least < most").select("bucket", F.ceil(F.col("n") / SLICE).cast("int").alias("slices")), "open")
     rows = known.join(open_buckets, "bucket").withColumn("own", F.pmod(F.xxhash64("rep"), F.col("slices")).cast("int"))
-    work = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).select(
-        "bucket", "rep", "component_id", "own",
-        F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-    )
-    work = materialize(work.join(reps.select(F.col("doc_id").alias("rep"), "signature"), "rep"), "candidates")
-    bundles = max(1, work.count() // BUNDLE)
+    work = materialize(rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).select(
+        "bucket", "rep", "n_shingles", "component_id", "own",
+        F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")), "candidates")
+    bundles = 1 + (work.agg(F.sum("n_shingles")).first()[0] or 0) // BUNDLE
+    sets = _sets_of(work.select(F.col("rep").alias("doc_id")), docs, size).withColumnRenamed("id", "rep")
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [np.zeros((0, 2), np.int64)]
         for (_, low, high), rows in part.groupby(["bucket", "low", "high"], sort=False):
-            ids, component = rows["rep"].to_numpy(), rows["component_id"].to_numpy()
-            signs, own = np.stack([np.frombuffer(s, np.uint32) for s in rows["signature"]]), rows["own"].to_numpy()
-            for i in np.flatnonzero(own == low):
-                other = (component != component[i]) & ((own == high) if low < high else (ids > ids[i]))
-                at = np.flatnonzero(other)
-                at = at[(signs[at] == signs[i]).mean(axis=1) >= at_least]
-                found.append(np.stack([np.minimum(ids[i], ids[at]), np.maximum(ids[i], ids[at])], axis=1))
-        found = np.concatenate([np.zeros((0, 2), np.int64), *found])
-        return pd.DataFrame(np.unique(found, axis=0), columns=["a", "b"])
+            ids, component, own = (rows[c].to_numpy() for c in ("rep", "component_id", "own"))
+            left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
+            if not len(left) or not len(right) or (component == component[0]).all():
+                continue
+            items = [np.frombuffer(i, np.uint64) for i in rows["items"]]
+            common, n = _common(items, left, right), np.array([len(i) for i in items])
+            near = 100 * common >= percent * (n[left][:, None] + n[right] - common)
+            near &= component[left][:, None] != component[right]
+            left, right, near = left[near.any(axis=1)], right[near.any(axis=0)], near[near.any(axis=1)][:, near.any(axis=0)]
+            if len(left):
+                roots = local_roots(near, ids[left], ids[right])
+                found += [np.stack([ids[side], root], axis=1) for side, root in zip((left, right), roots)]
+        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
 
     bundle = F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(bundles)).alias("bundle")
-    return work.groupBy(bundle).applyInPandas(compare, "a long, b long").distinct()
+    return work.join(sets, "rep").groupBy(bundle).applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85) -> DataFrame:
@@ -153,8 +177,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85)
 
     links = materialize(
         _verified(bands.where("rep > a").select("a", F.col("rep").alias("b")).distinct(), docs, shingle_words, percent), "links")
-    across = _pairs_across(bands.select("bucket", "rep"), reps, connected_components(links), percent)
-    links = links.unionByName(_verified(across, docs, shingle_words, percent))
+    across = _links_across(bands.select("bucket", "rep"), reps, connected_components(links), docs, shingle_words, percent)
+    links = links.unionByName(across)
     components = connected_components(links).withColumnRenamed("id", "rep")
     return members.join(components, "rep", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "rep").alias("component_id")

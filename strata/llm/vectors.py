@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.components import connected_components
+from strata.llm.components import connected_components, local_roots
 from strata.llm.words import mix
 from strata.session import materialize
 
@@ -35,16 +35,6 @@ def _unit(vectors: pd.Series, width: int) -> tuple[np.ndarray, np.ndarray]:
     return rows, good & np.isfinite(rows).all(axis=1)
 
 
-def _local_roots(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest id in the component of each row and column of a link matrix, given their ids."""
-    while True:
-        rows = np.minimum(left, [right[line].min() for line in near])
-        columns = np.minimum(right, [rows[line].min() for line in near.T])
-        if (rows == left).all() and (columns == right).all():
-            return rows, columns
-        left, right = rows, columns
-
-
 def linked_vectors(vectors: DataFrame, least_cosine: float = 0.9, pivots: int = 16) -> DataFrame:
     """Link all vectors of ``vectors`` (vec_id, embedding) with a cosine of at least ``least_cosine``.
 
@@ -128,7 +118,7 @@ def linked_vectors(vectors: DataFrame, least_cosine: float = 0.9, pivots: int =
             rows, columns = near.any(axis=1), near.any(axis=0)
             near, left, right = near[rows][:, columns], left[rows], right[columns]
             if len(left):
-                roots = _local_roots(near, left["rep"].to_numpy(), right["rep"].to_numpy())
+                roots = local_roots(near, left["rep"].to_numpy(), right["rep"].to_numpy())
                 found.append(pd.DataFrame({"rep": left["rep"], "links": near @ right["copies"].to_numpy(), "root": roots[0]}))
                 if not same:
                     found.append(pd.DataFrame({"rep": right["rep"], "links": left["copies"].to_numpy() @ near, "root": roots[1]}))
