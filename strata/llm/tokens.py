@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 BLOCK_IDS = 1_000_000
 PAIRS_A_ROUND = 2048
 LEAST_COUNT = 24
-CACHED_UNITS = 250_000
+CACHED_UNITS = 400_000
 END_ID = 0
 SPACE = "\u0120"  # how a byte-level vocabulary writes a space
 STORED = (
@@ -222,8 +222,10 @@ def read_token_blocks(stored: DataFrame) -> DataFrame:
                 lengths = np.frombuffer(row.doc_lengths, np.int64)
                 ends = np.cumsum(lengths)
                 yield pd.DataFrame({
-                    "doc_id": np.frombuffer(row.doc_ids, np.int64), "start": row.start + ends - lengths, "n_tokens": lengths,
+                    "shard": row.shard, "block": row.block,
+                    "doc_id": np.frombuffer(row.doc_ids, np.int64), "before": ends - lengths, "n_tokens": lengths,
                     "ids_crc32": [zlib.crc32(ids[a:b]) for a, b in zip(ends - lengths, ends)]})
 
-    return stored.join(starts, ["shard", "block"]).mapInPandas(
-        documents, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    found = stored.mapInPandas(documents, "shard int, block int, doc_id long, before long, n_tokens long, ids_crc32 long")
+    return found.join(starts, ["shard", "block"]).select(
+        "doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
