@@ -72,12 +72,11 @@ RULES = [
     ("CC-BY-NC-4.0", ("cc-by-nc-long",)),
 ]
 
-# Every known sentence has one of these, so other sentences need no look-up.
+# Every known sentence has one of these, so other texts need no look-up.
 ANCHOR = re.compile(r"(?i)licen[cs]e|copyright|permission|redistribut|public domain")
 WORD = re.compile(r"[a-z0-9]+")
-# A sentence ends at its punctuation before white space, or at a blank line; a notice may be a line of its own.
-SENTENCE_END = re.compile(r"[.;:!?]+[\"')]*(?=\s|$)|\n\s*\n")
-LINE_END = re.compile(r"[.;:!?]+[\"')]*(?=\s|$)|\n")
+# A sentence ends at its punctuation before white space; a line end may end it or break it.
+PIECE_END = re.compile(r"[.;:!?]+[\"')]*(?=\s|$)|\n")
 
 
 def normalised(sentence: str) -> str:
@@ -85,18 +84,30 @@ def normalised(sentence: str) -> str:
 
 
 KNOWN = {normalised(sentence): name for name, sentence in SENTENCES.items()}
+LONGEST = max(map(len, KNOWN))
 
 
 def sentences_found(text: str) -> list[tuple[int, int, str]]:
-    """Start, end and identifier of the known sentences in a text, in order."""
-    found = set()
-    for pattern in (SENTENCE_END, LINE_END):
-        start = 0
-        for stop, after in [*((m.start(), m.end()) for m in pattern.finditer(text)), (len(text), len(text))]:
-            if ANCHOR.search(text, start, stop) and (name := KNOWN.get(normalised(text[start:stop]))):
-                found.add((start + len(text[start:stop]) - len(text[start:stop].lstrip()), stop, name))
-            start = after
-    return sorted(found)
+    """Start, end and identifier of the known sentences in a text, in order.
+
+    A sentence may run over several lines, and may follow a line without punctuation.
+    """
+    found, open_lines, start = [], [], 0
+    for stop, after in [*((m.start(), m.end()) for m in PIECE_END.finditer(text)), (len(text), len(text))]:
+        piece = normalised(text[start:stop])
+        if piece:
+            open_lines.append((start + len(text[start:stop]) - len(text[start:stop].lstrip()), piece))
+            joined = ""
+            for begin, line in reversed(open_lines):
+                joined = f"{line} {joined}".rstrip()
+                if len(joined) > LONGEST:
+                    break
+                if joined in KNOWN:
+                    found.append((begin, stop, KNOWN[joined]))
+        if not piece or text[stop:after] != "\n":
+            open_lines = []
+        start = after
+    return found
 
 
 def licences_in(text: str | None) -> list[tuple[str, int, int]]:
