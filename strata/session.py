@@ -73,4 +73,4 @@ def materialize(df, purpose: str, partition_by: tuple[str, ...] = ()):
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)  # an empty partitioned table has no file to tell it
