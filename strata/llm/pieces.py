@@ -8,12 +8,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-CACHED_WORDS = 300_000
+CACHED_WORDS = 250_000
+ROWS_AT_ONCE = 256
 
 
 class PieceModel:
@@ -40,6 +42,9 @@ class PieceModel:
                 self.spelled[i] = piece.replace(SPACE, " ").encode()
         self.longest = max(map(len, self.pieces))
         self.worst = min(score for score, _ in self.pieces.values()) - 10
+        self.reach: dict[str, int] = {}  # the longest piece by its last three characters
+        for piece in self.pieces:
+            self.reach[piece[-3:]] = max(len(piece), self.reach.get(piece[-3:], 0))
         # Without a piece that has a space after another character, every path has a boundary before a word.
         self.words_apart = not any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
         self.known: dict[str, bytes] = {}
@@ -50,7 +55,7 @@ class PieceModel:
 
     def search(self, chars: str) -> Iterator[int]:
         """Ids of the best path, given out as soon as all paths still open share a boundary."""
-        longest, get = self.longest, self.pieces.get
+        longest, get, reach, spelled_out = self.longest, self.pieces.get, self.reach.get, 4 * self.worst
         base, scores, back, ids = 0, [0.0], [0], [-1]  # from boundary ``base`` on
 
         def path(end: int) -> Iterator[int]:
@@ -65,11 +70,12 @@ class PieceModel:
                     yield from (self.byte_ids[b] for b in chars[start:stop].encode())
 
         for end in range(1, len(chars) + 1):
-            best, source, piece = scores[end - 1 - base] + 4 * self.worst, end - 1, -1
-            for start in range(max(base, end - longest), end):
+            best, source, piece = scores[-1] + spelled_out, end - 1, -1
+            low = max(end - reach(chars[max(end - 3, 0) : end], 2), base)
+            for start, before in enumerate(scores[low - base :], low):
                 found = get(chars[start:end])
-                if found and scores[start - base] + found[0] > best:
-                    best, source, piece = scores[start - base] + found[0], start, found[1]
+                if found and before + found[0] > best:
+                    best, source, piece = before + found[0], start, found[1]
             scores.append(best)
             back.append(source)
             ids.append(piece)
@@ -136,15 +142,26 @@ def load_piece_model(path: str | None = None) -> PieceModel:
         return piece_model_of(file.read())
 
 
-def encode_column(model: PieceModel, text: str | Column) -> Column:
-    """Ids of a text column, as array<int>; null and empty texts give an empty array."""
+def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """The ids of every text of ``docs`` (doc_id, text): doc_id, ids and round_trip.
 
-    @F.pandas_udf("array<int>")
-    def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in parts:
-            yield pd.Series([model.encode(t) for t in texts], dtype=object)
+    ``round_trip`` tells whether decoding gives back the text.  Null and empty texts have no ids and
+    count as empty.  Rows leave a task in small groups, so its memory does not grow with the batch.
+    """
 
-    return encode(text)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                rows = part.column(1).to_pylist()
+                ids = [model.encode(text) for text in rows]
+                offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0), pa.ListArray.from_arrays(offsets, np.concatenate(ids)),
+                    pa.array([model.decode(i) == (text or "") for i, text in zip(ids, rows)])],
+                    ["doc_id", "ids", "round_trip"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>, round_trip boolean")
 
 
 def decode_column(model: PieceModel, ids: str | Column) -> Column:

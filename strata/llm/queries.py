@@ -11,7 +11,7 @@ from strata.llm.language import train_language_model
 from strata.llm.licences import licence_column
 from strata.llm.lm import score_texts
 from strata.llm.minhash import near_duplicates
-from strata.llm.pieces import decode_column, encode_column, load_piece_model
+from strata.llm.pieces import encode_documents, load_piece_model
 from strata.llm.quality import train_quality_model
 from strata.llm.tokens import read_token_blocks, write_token_blocks
 from strata.llm.vectors import linked_vectors
@@ -58,10 +58,8 @@ def document_log_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The piece ids of every document, and whether decoding them gives back the text."""
-    model = load_piece_model()
-    docs = _table(spark, sf_dir, "documents").select("doc_id", "text", encode_column(model, "text").alias("ids"))
-    same = decode_column(model, "ids") == F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", "ids", F.size("ids").alias("n_pieces"), same.alias("round_trip"))
+    encoded = encode_documents(_table(spark, sf_dir, "documents"), load_piece_model())
+    return encoded.withColumn("n_pieces", F.size("ids"))
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from strata.llm.language import train_language_model
 from strata.llm.licences import licences_in
 from strata.llm.lm import score_texts
 from strata.llm.minhash import near_duplicates
-from strata.llm.pieces import decode_column, encode_column, load_piece_model
+from strata.llm.pieces import decode_column, encode_documents, load_piece_model
 from strata.llm.quality import train_quality_model
 from strata.llm.queries import document_languages, document_quality
 from strata.llm.tokens import compress, decode_range, expand, read_token_blocks, write_token_blocks
@@ -127,8 +127,8 @@ def test_language_model_counts_and_normalisation(spark):
 def test_pieces_round_trip(spark):
     model = load_piece_model()
     rows = ODD + sentences(4, 3) + ["word" * 300 + "\U0001f600" * 40]
-    docs = texts(spark, rows).withColumn("ids", encode_column(model, "text")).withColumn("back", decode_column(model, "ids"))
-    assert all(r["back"] == (r["text"] or "") for r in docs.collect())
+    found = encode_documents(texts(spark, rows), model).withColumn("back", decode_column(model, "ids")).orderBy("doc_id").collect()
+    assert [r["back"] for r in found] == [t or "" for t in rows] and all(r["round_trip"] for r in found)
 
 
 def test_streaming_search_equals_search_over_the_whole_text():
