@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.llm.benchmarks import benchmark_indexes, leaks_column
 from strata.llm.language import train_language_model
 from strata.llm.minhash import near_duplicates
-from strata.llm.pieces import encode_column, load_piece_model
+from strata.llm.pieces import encode_documents, load_piece_model
 from strata.llm.quality import train_quality_model
 from strata.session import materialize
 
@@ -49,7 +49,7 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def piece_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The SentencePiece ids of every document."""
-    return docs.select("doc_id", encode_column(load_piece_model(), "text").alias("ids"))
+    return encode_documents(docs, load_piece_model()).select("doc_id", "ids")
 
 
 STAGES = [
