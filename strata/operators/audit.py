@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from strata.functions.stamps import stamp_as_long
 from strata.functions.text import normalize_name
-from strata.operators.sizing import join_small
 from strata.operators.snapshots import SNAPSHOT_KEYS, ranked_snapshots, snapshot_times
 
 
@@ -125,7 +124,7 @@ def ingest_status(enabled: list[str], files: DataFrame) -> DataFrame:
     spark = files.sparkSession
     names = spark.createDataFrame([(n,) for n in enabled], "dataset_name string")
     ok = files.where("has_header").select("dataset_name").distinct().withColumn("ok", F.lit(True))
-    status = join_small(names, ok, on="dataset_name", how="left")
+    status = names.join(ok, on="dataset_name", how="left")
     return status.agg(
         F.count_if(F.col("ok").isNotNull()).cast("long").alias("succeeded"),
         F.count("*").cast("long").alias("total"),
@@ -229,7 +228,7 @@ def snapshot_revisions(all_silver: DataFrame, manifest: DataFrame) -> DataFrame:
     left out.  The two snapshots' rows meet in one full outer join on (dataset, country, year).
     """
     ranks = ranked_snapshots(manifest).where(F.col("rank") <= 2).select(*SNAPSHOT_KEYS, "rank")
-    tagged = join_small(all_silver, ranks, on=list(SNAPSHOT_KEYS), how="inner")
+    tagged = all_silver.join(ranks, on=list(SNAPSHOT_KEYS), how="inner")
     unique = tagged.groupBy("dataset_name", "rank", "country", "year").agg(
         F.count("*").alias("_n"), F.first("value").alias("value")
     )

@@ -2,8 +2,8 @@
 
 Rows are range-partitioned and sorted within partitions; each row's position is its partition's
 offset (the row counts of all earlier partitions) plus its index inside the partition.  Only one
-count per partition reaches the driver.  A hash of each row's input position breaks ties in the
-range key, so many rows sharing one key spread over several partitions instead of one.
+count per partition reaches the driver.  A hash of each row's content breaks ties in the
+range key: rows sharing one key can spread over partitions, and a task that runs again deals them alike.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ def with_position(df: DataFrame, order_cols: list[str], name: str = "position")
     """``df`` with a 1-based ``name`` column following ``order_cols`` ascending; ties take
     consecutive positions in no fixed order.  The sorted rows are checkpointed so the counts and
     the positions come from the same materialised partitions."""
-    tie = F.xxhash64(F.monotonically_increasing_id()).alias("_tie")
+    tie = F.xxhash64(*df.columns).alias("_tie")
     keyed = df.select("*", tie)
     ranged = keyed.repartitionByRange(*order_cols, "_tie").sortWithinPartitions(*order_cols, "_tie")
     tagged = ranged.select(

@@ -117,17 +117,6 @@ def measure_keys_of(specs) -> dict[str, str]:
     return {s.dataset_name: s.measure_column.lower() for s in specs}
 
 
-def newest_choice(manifest: DataFrame, datasets: list[str], as_of: Column | None = None) -> DataFrame:
-    """The newest visible snapshot of each named dataset; fails naming any dataset without one."""
-    m = manifest.where(F.col("dataset_name").isin(datasets))
-    choice = latest_snapshots(m, as_of=as_of)
-    found = {r["dataset_name"] for r in choice.select("dataset_name").collect()}
-    missing = sorted(set(datasets) - found)
-    if missing:
-        raise LookupError(f"no visible bronze snapshot for dataset(s): {', '.join(missing)}")
-    return choice
-
-
 def newest_pairs(manifest: DataFrame, datasets: list[str], as_of: Column | None = None) -> list[tuple[str, str]]:
     """(dataset_name, snapshot_id) of each named dataset's newest visible snapshot, resolved on the
     driver before any bronze row is read; fails naming any dataset without one."""

@@ -2,8 +2,7 @@
 
 A snapshot is visible only through its manifest rows; rows stored without one belong to a run that
 stopped before publishing.  Everything here works on the manifest (one row per written file), which
-is small next to the bronze rows, and the choices made here are pushed into the bronze scans as
-literal filters on the partition columns.
+is small next to the bronze rows.
 """
 
 from __future__ import annotations
@@ -13,10 +12,6 @@ from pyspark.sql import functions as F
 
 SNAPSHOT_KEYS = ("dataset_name", "snapshot_id")
 
-# More visible snapshots than this cannot be turned into a literal filter; the bronze scan then
-# takes a join with the snapshot table instead.
-MAX_LITERAL_SNAPSHOTS = 5_000
-
 
 def snapshot_times(manifest: DataFrame, as_of: Column | None = None) -> DataFrame:
     """One row per visible snapshot: latest modified, earliest fetched_at and number of files.
@@ -80,14 +75,6 @@ def snapshot_listing(manifest: DataFrame, registered: list[str]) -> DataFrame:
     return listing.select("dataset_name", "snapshot_id", "modified", "fetched_at", "files")
 
 
-def chosen_pairs(choice: DataFrame) -> list[tuple[str, str]]:
-    """Collect (dataset_name, snapshot_id) pairs of a snapshot choice; bounded by the registry size."""
-    rows = choice.select(*SNAPSHOT_KEYS).limit(MAX_LITERAL_SNAPSHOTS + 1).collect()
-    if len(rows) > MAX_LITERAL_SNAPSHOTS:
-        raise ValueError("too many snapshots for a literal filter")
-    return [(r["dataset_name"], r["snapshot_id"]) for r in rows]
-
-
 def pair_filter(pairs: list[tuple[str, str]]) -> Column:
     """A filter keeping rows of the given (dataset_name, snapshot_id) pairs; pushed into the scan."""
     if not pairs:
@@ -103,13 +90,5 @@ def pair_filter(pairs: list[tuple[str, str]]) -> Column:
 
 
 def rows_of(rows: DataFrame, choice: DataFrame) -> DataFrame:
-    """Bronze rows of the snapshots in ``choice`` (columns dataset_name, snapshot_id).
-
-    Small choices become a literal filter that reaches the Parquet scan (and prunes partitions of a
-    partitioned store); larger ones are a left-semi join.
-    """
-    limited = choice.select(*SNAPSHOT_KEYS).distinct()
-    rows_sample = limited.limit(MAX_LITERAL_SNAPSHOTS + 1).collect()
-    if len(rows_sample) <= MAX_LITERAL_SNAPSHOTS:
-        return rows.where(pair_filter([(r["dataset_name"], r["snapshot_id"]) for r in rows_sample]))
-    return rows.join(limited, on=list(SNAPSHOT_KEYS), how="left_semi")
+    """Rows of the snapshots in ``choice`` (columns dataset_name, snapshot_id), as a left-semi join."""
+    return rows.join(choice.select(*SNAPSHOT_KEYS).distinct(), on=list(SNAPSHOT_KEYS), how="left_semi")

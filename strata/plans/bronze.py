@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strata.operators import audit
 from strata.operators.snapshots import latest_snapshots, snapshot_listing as listing_of
 from strata.session import new_work_dir
-from strata.sources.bronze_store import BronzeStore
+from strata.sources.bronze_store import BronzeStore, chunk_of
 from strata.sources.tables import load_registry, read_table
 
 
@@ -70,7 +70,7 @@ def compact(store: BronzeStore, staging_root: str) -> DataFrame:
     """
     distinct = audit.dedup_bronze(store.rows(), extra=("landed_file",))
     staging = BronzeStore(store.spark, staging_root)
-    chunk = F.regexp_extract(F.col("source_file"), r"([^/]+)$", 1)
+    chunk = chunk_of(F.col("source_file"))
     staging.write_rows(distinct.withColumn("chunk", chunk))
     store.write_rows(staging.rows().withColumn("chunk", chunk))
     return store.rows().select("dataset_name", "snapshot_id", "source_file", "line_no", "record")
@@ -82,7 +82,7 @@ def compact_into(rows: DataFrame, store: BronzeStore) -> DataFrame:
     Each chunk folder is replaced in the job commit, so every snapshot switches to its compacted
     rows at once.
     """
-    chunk = F.regexp_extract(F.col("source_file"), r"([^/]+)$", 1)
+    chunk = chunk_of(F.col("source_file"))
     distinct = audit.dedup_bronze(rows.withColumn("landed_file", F.lit(None).cast("string")), extra=("landed_file",))
     store.write_rows(distinct.withColumn("chunk", chunk))
     return store.own_rows().select("dataset_name", "snapshot_id", "source_file", "line_no", "record")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from strata.operators import panel as P
 from strata.operators.ordering import with_position
 from strata.operators.silver import clean_rows, measure_keys_of, newest_rows, silver_all_snapshots
-from strata.operators.sizing import join_small
 from strata.operators.snapshots import snapshot_times
 from strata.presets import ENTITY, FEATURE_PRESET, LAG_OFFSETS, PERIOD, RATE_MEASURE
 from strata.session import materialize
@@ -84,7 +83,8 @@ def build_gold(rows: DataFrame, manifest: DataFrame, as_of: Column | None = None
 
 def gold_features(spark: SparkSession, root: str) -> DataFrame:
     """The feature table: aligned measures, lags, trailing means, changes, region, scaled year, trend."""
-    return build_gold(read_table(spark, root, "bronze_rows"), read_table(spark, root, "bronze_manifest"))
+    table = build_gold(read_table(spark, root, "bronze_rows"), read_table(spark, root, "bronze_manifest"))
+    return materialize(table, "features")
 
 
 def panel_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -152,8 +152,8 @@ def gold_history_replay(spark: SparkSession, root: str) -> DataFrame:
     moments = materialize(replay_moments(manifest), "replay-moments")
     history = silver_all_snapshots(rows, manifest, FEATURE_PRESET)
     used = moments.select("dataset_name", "snapshot_id").distinct()
-    history = materialize(join_small(history, used, on=["dataset_name", "snapshot_id"], how="left_semi"), "replay-silver")
-    tagged = join_small(history, moments, on=["dataset_name", "snapshot_id"], how="inner")
+    history = materialize(history.join(used, on=["dataset_name", "snapshot_id"], how="left_semi"), "replay-silver")
+    tagged = history.join(moments, on=["dataset_name", "snapshot_id"], how="inner")
     panel = P.align(tagged, P.preset_measures(), group_cols=("as_of",))
     w = P.entity_window(("as_of",))
     flagged = panel.select("as_of", ENTITY, P.improving(P.pct_change(RATE_MEASURE, w)).alias("improving"))

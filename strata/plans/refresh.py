@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import panel as P
+from strata.operators.snapshots import latest_snapshots
 from strata.plans.ingest import IngestResult, ingest
 from strata.plans.silver import SilverResult, run_silver
 from strata.presets import FEATURE_PRESET, GOLD_COLUMNS
@@ -45,7 +46,8 @@ def full_refresh_run(rows: DataFrame, manifest: DataFrame, specs: list[DatasetSp
     gold_path = f"{out_root}/gold/features"
     P.gold_features(preset).write.mode("overwrite").parquet(gold_path)
     gold = spark.read.parquet(gold_path)
-    counts = silver_all.groupBy("dataset_name", "snapshot_id").agg(F.count("*").alias("row_count"))
+    chosen = latest_snapshots(manifest).select("dataset_name", "snapshot_id")
+    counts = chosen.join(silver_all.groupBy("dataset_name").agg(F.count("*").alias("row_count")), "dataset_name", "left")
     summary = P.summarize(gold, len(GOLD_COLUMNS)).withColumn("silver_rows", silver_all.select(F.count("*")).scalar())
     return RefreshResult(silver, gold_path, summary, counts)
 
@@ -81,7 +83,7 @@ def daily_run_job(lines: DataFrame, specs: list[DatasetSpec], store: BronzeStore
     Ingestion finishes (rows, manifest and verification) before the refresh reads the store.
     """
     ing = ingest(lines, specs, store, run_time)
-    ing.verification.count()
+    ing.check()
     ref = full_refresh_run(store.rows(), store.manifest(), specs, out_root)
     return DailyResult(ing, ref, silver_snapshots(ref, specs))
 
@@ -113,4 +115,6 @@ def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     specs = load_registry(read_table(spark, root, "indicator_sources"))
     store = BronzeStore(spark, f"{new_work_dir(spark, 'bronze_ingest')}/bronze")
     run_time = lines.agg(F.max("landed_at")).first()[0] + timedelta(minutes=1)
-    return ingest(lines, specs, store, run_time).records
+    result = ingest(lines, specs, store, run_time)
+    result.check()
+    return result.records

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.snapshots import latest_snapshots, ranked_snapshots, rows_of
 from strata.operators import audit
 from strata.operators.panel import region_of
 from strata.operators.silver import annotate, clean_rows, measure_keys_of, newest_rows, silver_all_snapshots as all_snapshots
@@ -101,7 +102,9 @@ def drop_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per dataset: the newest snapshot's records before cleaning, kept, dropped, and why."""
     rows, manifest, specs = _inputs(spark, root)
     chosen = newest_rows(rows, manifest, [s.dataset_name for s in specs])
-    return audit.drop_audit(annotate(chosen, measure_keys_of(specs), strict=True))
+    counts = audit.drop_audit(annotate(chosen, measure_keys_of(specs), strict=True)).drop("snapshot_id")
+    newest = latest_snapshots(manifest).where(F.col("dataset_name").isin([s.dataset_name for s in specs]))
+    return newest.select("dataset_name", "snapshot_id").join(counts, "dataset_name", "left").fillna(0)
 
 
 def silver_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -147,5 +150,6 @@ def silver_all_snapshots(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Values the newest snapshot of each dataset added, removed or revised against the previous one."""
     rows, manifest, specs = _inputs(spark, root)
-    history = materialize(all_snapshots(rows, manifest, specs), "silver-history")
+    compared = ranked_snapshots(manifest).where("rank <= 2")
+    history = materialize(all_snapshots(rows_of(rows, compared), manifest, specs), "silver-history")
     return audit.snapshot_revisions(history, manifest)

@@ -17,26 +17,19 @@ TABLE_NAMES = (
 )
 
 
-# Tables that grow with the data and whose rows are parsed one by one (records, lines, documents).
+# Tables whose rows are parsed one by one (records, lines, documents).
 ROW_HEAVY_TABLES = ("bronze_rows", "landed_lines", "envelope_docs")
 
+# A session setting: deal the rows of those tables out to so many tasks.  Unset, rows stay as scanned;
+# it helps where a table is one large row group, which a single task would parse.
+PARSE_TASKS = "strata.parseTasks"
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table of the folder ``root``: ``<root>/<name>.parquet``; row-heavy tables are spread
-    over the session's cores when their files yield too few partitions."""
+    """One table of the folder ``root``: ``<root>/<name>.parquet``."""
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in ROW_HEAVY_TABLES else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` redistributed round-robin when its scan yields fewer partitions than the session has
-    cores (a large file written as one row group is read by a single task).  Filters and column
-    pruning still reach the scan below the redistribution; a scan that is already wide enough is
-    returned unchanged, so on a cluster reading many files this adds nothing."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    tasks = spark.conf.get(PARSE_TASKS, None)
+    return df.repartition(int(tasks)) if tasks and name in ROW_HEAVY_TABLES else df
 
 
 @dataclass(frozen=True)
@@ -58,17 +51,10 @@ class DatasetSpec:
         return self.measure_column.lower()
 
 
-# The registry is a small configuration table (one row per published dataset); more rows than this
-# means the wrong table was passed.
-MAX_REGISTRY_ROWS = 10_000
-
-
 def load_registry(sources: DataFrame) -> list[DatasetSpec]:
     """Collect the dataset registry (indicator_sources) to the driver, ordered by dataset name."""
     cols = ["dataset_name", "source_url", "measure_column", "measure", "silver_name", "bronze_prefix", "unit", "enabled"]
-    rows = sources.select(*cols).orderBy("dataset_name").limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError(f"dataset registry has more than {MAX_REGISTRY_ROWS} rows")
+    rows = sources.select(*cols).orderBy("dataset_name").collect()
     return [DatasetSpec(**r.asDict()) for r in rows]
 
 

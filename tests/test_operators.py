@@ -7,6 +7,11 @@ import random
 
 from pyspark.sql import functions as F
 
+from strata.functions.csv import quoted_fields
+from strata.plans.bronze import compact
+from strata.plans.ingest import ingest
+from strata.sources.bronze_store import BronzeStore
+from strata.sources.tables import DatasetSpec
 from strata.operators import audit
 from strata.operators.ordering import with_position
 from strata.operators.panel import approx_summary
@@ -143,3 +148,31 @@ def test_late_landings_without_pairs(spark):
         if ooo or older:
             brute[a["file_path"]] = (older, ooo)
     assert got == brute == {"f1": (False, True), "g1": (True, False)}
+
+
+def test_bronze_chunks_are_rewritten_safely(spark, work_dir):
+    """Chunks landed apart, a header-only chunk landed again, and compaction; lines made up for the test."""
+    spec = DatasetSpec("d", "http://d", "v", "value", "s", "b", None, True)
+    now = D(2024, 1, 2)
+    store = BronzeStore(spark, f"{work_dir}/bronze")
+
+    def land(chunk, *lines):
+        path = f"landing/d/20240101_000000/chunk-{chunk}.csv"
+        rows = [(path, i, "d", now, line) for i, line in enumerate(lines)]
+        return ingest(
+            spark.createDataFrame(rows, "file_path string, line_no long, dataset_name string, landed_at timestamp, line string"),
+            [spec], store, now)
+
+    land("000", "Entity,Year,v", "a,2000,1", "b,2000,2").check()
+    land("001", "Entity,Year,v", "c,2000,3", "d,2000,4").check()
+    assert (store.rows().count(), store.manifest().count()) == (4, 2)
+    compact(store, f"{work_dir}/staging")
+    assert store.rows().count() == 4
+    land("001", "Entity,Year,v").check()
+    assert (store.rows().count(), store.manifest().count()) == (2, 2)
+
+
+def test_long_quoted_field(spark):
+    line = f'"{"x," * 50_000}""y",2000,1'
+    found = spark.createDataFrame([(line,)], "line string").select(quoted_fields(F.col("line"))).first()[0]
+    assert found == ["x," * 50_000 + '"y', "2000", "1"]
