@@ -107,7 +107,7 @@ def benchmark_indexes(items: DataFrame) -> list[BenchmarkIndex]:
             [block[k][0] for k in full], [shingle_hashes(words[k], SHINGLE_WORDS) for k in full],
             np.array([len(words[k]) for k in full], np.int64)))
 
-    for row in items.select("item_id", F.col("text").cast("binary").alias("text")).distinct().orderBy("item_id", "text").toLocalIterator():
+    for row in items.select("item_id", F.lower("text").cast("binary").alias("text")).distinct().orderBy("item_id", "text").toLocalIterator():
         block.append((row["item_id"], row["text"]))
         if len(block) == BLOCK_ITEMS:
             close()
@@ -132,4 +132,4 @@ def leaks_column(indexes: list[BenchmarkIndex], text: str | Column, least: float
                 rows.append([{"item_id": i, "first_word": w, "similarity": s} for i, w, s in found])
             yield pd.Series(rows, dtype=object)
 
-    return search((F.col(text) if isinstance(text, str) else text).cast("binary"))
+    return search(F.lower(text).cast("binary"))
