@@ -178,7 +178,9 @@ def read_archives(archives: DataFrame, with_payload: bool = False) -> DataFrame:
                         found, size = [], 0
                 yield _frame(found, with_payload)
 
-    return archives.select("path").repartition("path").mapInPandas(read, columns + ", payload binary" * with_payload)
+    # One task an archive: a shuffle without a number would merge these short rows into a single task.
+    paths = archives.select("path").repartition(max(1, archives.count()))
+    return paths.mapInPandas(read, columns + ", payload binary" * with_payload)
 
 
 def _frame(rows: list[tuple], with_payload: bool) -> pd.DataFrame:
