@@ -7,11 +7,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components, local_roots
-from strata.llm.words import shingle_hashes, word_hashes
+from strata.llm.words import mix, shingle_hashes, word_hashes
 from strata.session import materialize
 
 BANDS, ROWS = 20, 4
@@ -19,6 +19,8 @@ COORDINATES = BANDS * ROWS
 SHIFTS = (np.arange(COORDINATES, dtype=np.uint64) * 0x9E3779B9 % (1 << 32)).astype(np.uint32)[:, None]
 SLICE = 500_000
 BUNDLE = 1_000_000
+ROW_COST = 100
+SKETCH_MARGIN = 0.3
 
 
 def shingle_sets(texts: Iterable[bytes | None], size: int) -> Iterator[np.ndarray]:
@@ -44,19 +46,50 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
+def band_keys(coordinates: np.ndarray) -> np.ndarray:
+    """One 64-bit key for every band of a signature."""
+    halves = coordinates.view(np.uint64).reshape(BANDS, -1)
+    keys = np.arange(BANDS, dtype=np.uint64)
+    for column in halves.T:
+        keys = mix(keys + column)
+    return keys.view(np.int64)
+
+
+def sketch_agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many coordinates every sketch in ``left`` shares with every one in ``right`` (one byte each)."""
+    total = np.zeros((len(left), len(right)), np.uint8)
+    for a, b in zip(left.T, right.T):
+        total += a[:, None] == b
+    return total
+
+
+def _least_agreement(percent: int) -> float:
+    """Coordinates that documents of this similarity share, less a margin.
+
+    A true link falls below it about once in 10**8, more rarely than it shares no band.
+    """
+    return COORDINATES * (percent / 100 - SKETCH_MARGIN)
+
+
+def _as_sketches(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, COORDINATES)
+
+
 def _signatures(docs: DataFrame, size: int) -> DataFrame:
     def sign(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             sets = list(shingle_sets(part["text"], size))
+            signatures = [signature(s) for s in sets]
             yield pd.DataFrame({
                 "doc_id": part["doc_id"],
                 "n_shingles": [len(s) for s in sets],
                 "key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                "signature": [signature(s).tobytes() for s in sets],
+                "bands": [band_keys(s) for s in signatures],
+                "sketch": [s.astype(np.uint8).tobytes() for s in signatures],
             })
 
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("text").cast("binary").alias("text"))
-    return texts.mapInPandas(sign, "doc_id long, n_shingles long, key binary, signature binary")
+    return texts.mapInPandas(sign, "doc_id long, n_shingles long, key binary, bands array<long>, sketch binary")
 
 
 def _sets_of(ids: DataFrame, docs: DataFrame, size: int) -> DataFrame:
@@ -72,7 +105,6 @@ def _sets_of(ids: DataFrame, docs: DataFrame, size: int) -> DataFrame:
 
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets have 100 * intersection >= percent * union."""
-    pairs = materialize(pairs, "pairs")
     sets = _sets_of(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), docs, size)
     both = pairs.join(sets.toDF("a", "items_a"), "a").join(sets.toDF("b", "items_b"), "b")
 
@@ -88,6 +120,20 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     return both.mapInPandas(compare, "a long, b long").distinct()
 
 
+def _likely(pairs: DataFrame, reps: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches and set sizes allow the wanted similarity."""
+    sketches = reps.select("doc_id", "n_shingles", "sketch")
+    both = pairs.join(sketches.toDF("a", "n_a", "sketch_a"), "a").join(sketches.toDF("b", "n_b", "sketch_b"), "b").where(
+        100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+
+    def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            same = (_as_sketches(part["sketch_a"]) == _as_sketches(part["sketch_b"])).sum(axis=1)
+            yield part.loc[same >= _least_agreement(percent), ["a", "b"]]
+
+    return materialize(both.select("a", "b", "sketch_a", "sketch_b").mapInPandas(compare, "a long, b long"), "pairs")
+
+
 def _common(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Sizes of the intersections of every set in ``left`` with every set in ``right``."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -109,22 +155,45 @@ def _common(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.n
 def _links_across(bands: DataFrame, reps: DataFrame, components: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between documents that share a band but no component yet, as (document, root) pairs.
 
-    A bucket is cut into slices of about SLICE shingles; every pair of slices is a piece of work that
-    holds its full sets, and small pieces are bundled.  Only what connects a piece leaves it, so that a
-    group of similar documents never becomes a list of its pairs.
+    A bucket is cut into slices of about SLICE shingles; every pair of slices is a piece of work, and
+    small pieces are bundled.  Sketches first tell which documents of a piece can have a partner in
+    another component; only these are compared by their full sets.  Only what connects a piece leaves
+    it, so that a group of similar documents never becomes a list of its pairs.
     """
     known = bands.join(components.withColumnRenamed("id", "rep"), "rep", "left").join(
         reps.select(F.col("doc_id").alias("rep"), "n_shingles"), "rep").select(
         "bucket", "rep", "n_shingles", F.coalesce("component_id", "rep").alias("component_id"))
     open_buckets = materialize(
         known.groupBy("bucket").agg(
-            F.min("component_id").alias("least"), F.max("component_id").alias("most"), F.sum("n_shingles").alias("n"))
+            F.min("component_id").alias("least"), F.max("component_id").alias("most"), F.sum(F.col("n_shingles") + ROW_COST).alias("n"))
         .where("least < most").select("bucket", F.ceil(F.col("n") / SLICE).cast("int").alias("slices")), "open")
     rows = known.join(open_buckets, "bucket").withColumn("own", F.pmod(F.xxhash64("rep"), F.col("slices")).cast("int"))
     work = materialize(rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).select(
         "bucket", "rep", "n_shingles", "component_id", "own",
         F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")), "candidates")
-    bundles = 1 + (work.agg(F.sum("n_shingles")).first()[0] or 0) // BUNDLE
+
+    def bundled(rows: DataFrame) -> GroupedData:
+        bundles = 1 + (work.agg(F.sum(F.col("n_shingles") + ROW_COST)).first()[0] or 0) // BUNDLE
+        return rows.groupBy(F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(bundles)).alias("bundle"))
+
+    columns = work.columns
+
+    def sift(part: pd.DataFrame) -> pd.DataFrame:
+        found = [part.iloc[:0]]
+        for _, rows in part.groupby(["bucket", "low", "high"], sort=False):
+            component, own, n = (rows[c].to_numpy() for c in ("component_id", "own", "n_shingles"))
+            left, right = np.flatnonzero(own == rows["low"]), np.flatnonzero(own == rows["high"])
+            if not len(left) or not len(right) or (component == component[0]).all():
+                continue
+            sketches = _as_sketches(rows["sketch"])
+            near = sketch_agreement(sketches[left], sketches[right]) >= _least_agreement(percent)
+            near &= component[left][:, None] != component[right]
+            near &= 100 * np.minimum(n[left][:, None], n[right]) >= percent * np.maximum(n[left][:, None], n[right])
+            found.append(rows.iloc[np.union1d(left[near.any(axis=1)], right[near.any(axis=0)])])
+        return pd.concat(found)[columns]
+
+    sketches = reps.select(F.col("doc_id").alias("rep"), "sketch")
+    work = materialize(bundled(work.join(sketches, "rep")).applyInPandas(sift, work.schema), "likely")
     sets = _sets_of(work.select(F.col("rep").alias("doc_id")), docs, size).withColumnRenamed("id", "rep")
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
@@ -144,8 +213,7 @@ def _links_across(bands: DataFrame, reps: DataFrame, components: DataFrame, docs
                 found += [np.stack([ids[side], root], axis=1) for side, root in zip((left, right), roots)]
         return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
 
-    bundle = F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(bundles)).alias("bundle")
-    return work.join(sets, "rep").groupBy(bundle).applyInPandas(compare, "a long, b long")
+    return bundled(work.join(sets, "rep")).applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85) -> DataFrame:
@@ -162,21 +230,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85)
     repeated = signed.groupBy("doc_id").count().where("count > 1").select("doc_id")
     once = signed.join(repeated, "doc_id", "left_anti").unionByName(
         signed.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(
-            F.max(F.struct("n_shingles", "key", "signature")).alias("m")).select("doc_id", "m.*"))
+            F.max(F.struct("n_shingles", "key", "bands", "sketch")).alias("m")).select("doc_id", "m.*"))
     # Grouped tables are written before they are joined back, so that a hot key's rows can be split over tasks.
     classes = materialize(once.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("rep")), "keys")
     members = materialize(
         once.join(classes, "key", "left").select(
-            "doc_id", "n_shingles", "signature", F.coalesce("rep", "doc_id").alias("rep")), "classes")
+            "doc_id", "n_shingles", "bands", "sketch", F.coalesce("rep", "doc_id").alias("rep")), "classes")
     reps = members.where("doc_id = rep AND n_shingles > 0")
-    band = [F.xxhash64(F.lit(b), F.substring("signature", 1 + 4 * ROWS * b, 4 * ROWS)) for b in range(BANDS)]
-    bands = reps.select(F.col("doc_id").alias("rep"), F.explode(F.array(*band)).alias("bucket"))
+    bands = reps.select(F.col("doc_id").alias("rep"), F.explode("bands").alias("bucket"))
     first = bands.groupBy("bucket").agg(F.min("rep").alias("a"), F.count("*").alias("n")).where("n > 1")
     first = materialize(first, "first")
     bands = materialize(bands.join(first, "bucket"), "bands")
 
-    links = materialize(
-        _verified(bands.where("rep > a").select("a", F.col("rep").alias("b")).distinct(), docs, shingle_words, percent), "links")
+    pairs = _likely(bands.where("rep > a").select("a", F.col("rep").alias("b")).distinct(), reps, percent)
+    links = materialize(_verified(pairs, docs, shingle_words, percent), "links")
     across = _links_across(bands.select("bucket", "rep"), reps, connected_components(links), docs, shingle_words, percent)
     links = links.unionByName(across)
     components = connected_components(links).withColumnRenamed("id", "rep")
