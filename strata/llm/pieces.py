@@ -5,7 +5,9 @@ from __future__ import annotations
 import functools
 import os
 from collections.abc import Iterator
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -42,9 +44,10 @@ class PieceModel:
                 self.spelled[i] = piece.replace(SPACE, " ").encode()
         self.longest = max(map(len, self.pieces))
         self.worst = min(score for score, _ in self.pieces.values()) - 10
-        self.reach: dict[str, int] = {}  # the longest piece by its last three characters
-        for piece in self.pieces:
-            self.reach[piece[-3:]] = max(len(piece), self.reach.get(piece[-3:], 0))
+        self.matcher = ahocorasick.Automaton()  # finds the pieces that end at each character
+        for piece, (score, i) in self.pieces.items():
+            self.matcher.add_word(piece, (len(piece), score, i))
+        self.matcher.make_automaton()
         # Without a piece that has a space after another character, every path has a boundary before a word.
         self.words_apart = not any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
         self.known: dict[str, bytes] = {}
@@ -55,7 +58,7 @@ class PieceModel:
 
     def search(self, chars: str) -> Iterator[int]:
         """Ids of the best path, given out as soon as all paths still open share a boundary."""
-        longest, get, reach, spelled_out = self.longest, self.pieces.get, self.reach.get, 4 * self.worst
+        check_every, spelled_out = 4 * self.longest, 4 * self.worst
         base, scores, back, ids = 0, [0.0], [0], [-1]  # from boundary ``base`` on
 
         def path(end: int) -> Iterator[int]:
@@ -69,27 +72,28 @@ class PieceModel:
                 else:
                     yield from (self.byte_ids[b] for b in chars[start:stop].encode())
 
-        for end in range(1, len(chars) + 1):
-            best, source, piece = scores[-1] + spelled_out, end - 1, -1
-            low = max(end - reach(chars[max(end - 3, 0) : end], 2), base)
-            for start, before in enumerate(scores[low - base :], low):
-                found = get(chars[start:end])
-                if found and before + found[0] > best:
-                    best, source, piece = before + found[0], start, found[1]
-            scores.append(best)
-            back.append(source)
-            ids.append(piece)
-            if (end - base) % (4 * longest) == 0:
-                open_ends = set(range(end - longest + 1, end + 1))
-                while len(open_ends) > 1:
-                    last = max(open_ends)
-                    open_ends.remove(last)
-                    open_ends.add(back[last - base])
-                shared = open_ends.pop()
-                if shared > base:
-                    yield from path(shared)
-                    drop = shared - base
-                    scores, back, ids, base = scores[drop:], back[drop:], ids[drop:], shared
+        def shared(end: int) -> int:
+            open_ends = set(range(max(end - self.longest + 1, base), end + 1))
+            while len(open_ends) > 1:
+                last = max(open_ends)
+                open_ends.remove(last)
+                open_ends.add(back[last - base])
+            return open_ends.pop()
+
+        at = 0  # the last boundary that has a best path
+        for last, (length, score, piece) in chain(self.matcher.iter(chars), [(len(chars) - 1, (0, 0.0, -1))]):
+            while at <= last:
+                if at - base >= check_every and at % check_every == 0 and (common := shared(at)) > base:
+                    yield from path(common)
+                    drop = common - base
+                    scores, back, ids, base = scores[drop:], back[drop:], ids[drop:], common
+                scores.append(scores[-1] + spelled_out)
+                back.append(at)
+                ids.append(-1)
+                at += 1
+            total = scores[at - length - base] + score
+            if total > scores[-1]:
+                scores[-1], back[-1], ids[-1] = total, at - length, piece
         yield from path(len(chars))
 
     def _word(self, word: str) -> bytes:
