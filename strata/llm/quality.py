@@ -16,7 +16,7 @@ from strata.llm.words import LOWER, word_hashes
 BUCKETS = 1 << 13
 WIDTH = 24
 SPREAD = 2
-BATCH_WORDS = 1 << 20
+BATCH_WORDS = 1 << 17
 
 # Letters by case and digits each become one symbol, so a word's shape is hashed beside the word.
 SHAPES = bytes(65 if 65 <= b <= 90 else 97 if 97 <= b <= 122 or b >= 128 else 48 if 48 <= b <= 57 else b for b in range(256))
@@ -119,18 +119,12 @@ class QualityNetwork:
         w1, b1, w2, b2 = self.layers
         return np.maximum(((x - self.mean) / self.scale) @ w1 + b1, 0) @ w2 + b2
 
-    def column(self, features: str | Column) -> Column:
-        """The calibrated probability of the label 1 for a column of pooled features."""
-        network = self
-
-        @F.pandas_udf("double")
-        def score(rows: pd.Series) -> pd.Series:
-            if not len(rows):
-                return pd.Series([], dtype=float)
-            x = np.stack([np.frombuffer(r, np.float32) for r in rows])
-            return pd.Series(softmax(network.logits(x) / network.temperature)[:, 1].astype(float))
-
-        return score(features)
+    def probabilities(self, features: Iterable[np.ndarray]) -> np.ndarray:
+        """The calibrated probability of the label 1 for each text's pooled features."""
+        rows = list(features)
+        if not rows:
+            return np.zeros(0)
+        return softmax(self.logits(np.stack(rows)) / self.temperature)[:, 1].astype(float)
 
 
 @dataclass
@@ -142,7 +136,14 @@ class QualityModel:
 
     def column(self, text: str | Column) -> Column:
         """The probability that a text is of good quality; an empty or null text has one, too."""
-        return self.network.column(pooled_column(self.vectors, text))
+        model = self
+
+        @F.pandas_udf("double")
+        def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for texts in parts:
+                yield pd.Series(model.network.probabilities(pooled(b, model.vectors) for b in word_buckets(texts)))
+
+        return score((F.col(text) if isinstance(text, str) else text).cast("binary"))
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> QualityModel:
