@@ -103,17 +103,17 @@ def panel_sort(spark: SparkSession, root: str) -> DataFrame:
     return with_position(gold, [ENTITY, PERIOD])
 
 
-def gold_as_of(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The feature table as it was at ``as_of``: only manifest rows modified by then count.
-
-    A naive datetime or a text timestamp is read as UTC.
-    """
+def moment(as_of: datetime | str) -> Column:
+    """A moment as a timestamp column; a naive datetime or a text timestamp is read as UTC."""
     if isinstance(as_of, datetime):
-        moment = as_of if as_of.tzinfo else as_of.replace(tzinfo=timezone.utc)
-        ts = F.timestamp_micros(F.lit(int(moment.timestamp() * 1_000_000)))
-    else:
-        ts = F.to_utc_timestamp(F.to_timestamp(F.lit(as_of)), "UTC")
-    return build_gold(read_table(spark, root, "bronze_rows"), read_table(spark, root, "bronze_manifest"), ts)
+        at = as_of if as_of.tzinfo else as_of.replace(tzinfo=timezone.utc)
+        return F.timestamp_micros(F.lit(int(at.timestamp() * 1_000_000)))
+    return F.to_utc_timestamp(F.to_timestamp(F.lit(as_of)), "UTC")
+
+
+def gold_as_of(spark: SparkSession, root: str, as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """The feature table as it was at ``as_of`` (see ``moment``): only manifest rows modified by then count."""
+    return build_gold(read_table(spark, root, "bronze_rows"), read_table(spark, root, "bronze_manifest"), moment(as_of))
 
 
 def replay_moments(manifest: DataFrame) -> DataFrame:

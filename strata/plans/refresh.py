@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from strata.operators import panel as P
 from strata.operators.snapshots import latest_snapshots
-from strata.plans.ingest import IngestResult, ingest
+from strata.plans.ingest import IngestResult, ingest, ingest_report, overall
 from strata.plans.silver import SilverResult, run_silver
 from strata.presets import FEATURE_PRESET, GOLD_COLUMNS
-from strata.session import new_work_dir
+from strata.session import materialize, new_work_dir
 from strata.sources.bronze_store import BronzeStore
 from strata.sources.tables import DatasetSpec, load_registry, read_table
 
@@ -109,12 +109,26 @@ def daily_run(spark: SparkSession, root: str) -> DataFrame:
     return result.datasets
 
 
-def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed file of an enabled dataset ingested into a fresh bronze store; the stored records."""
+def _fresh_ingest(spark: SparkSession, root: str) -> tuple[IngestResult, list[DatasetSpec]]:
     lines = read_table(spark, root, "landed_lines")
     specs = load_registry(read_table(spark, root, "indicator_sources"))
     store = BronzeStore(spark, f"{new_work_dir(spark, 'bronze_ingest')}/bronze")
     run_time = lines.agg(F.max("landed_at")).first()[0] + timedelta(minutes=1)
-    result = ingest(lines, specs, store, run_time)
+    return ingest(lines, specs, store, run_time), specs
+
+
+def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed file of an enabled dataset ingested into a fresh bronze store; the stored records."""
+    result, _ = _fresh_ingest(spark, root)
     result.check()
     return result.records
+
+
+def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """The outcome of every enabled dataset after ingesting all landed files and reading storage back.
+
+    The overall result is written beside the report; a failed verification is reported, not raised.
+    """
+    report = materialize(ingest_report(*_fresh_ingest(spark, root)), "ingest-report")
+    materialize(overall(report), "ingest-overall")
+    return report
