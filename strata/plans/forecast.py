@@ -1,8 +1,7 @@
 """Next-period death-rate forecast from the feature table.
 
-A pooled linear model (Spark ML, normal-equation solver: one distributed pass for the Gram matrix)
-is fitted on feature rows with a known death rate and complete history (three lags and the trailing
-mean).  Each entity's latest row is then rolled forward one period: its rate becomes lag 1, its lags
+A pooled linear model of the three previous rates is fitted on feature rows that have them and a known
+death rate.  Its Huber loss keeps the few very high rates from setting the weights for all others.  Each entity's latest row is then rolled forward one period: its rate becomes lag 1, its lags
 shift, and the trailing mean is taken over the three most recent values.  Entities without enough
 history fall back to that trailing mean; those without any finite value get no forecast.
 """
@@ -19,7 +18,7 @@ from strata.plans.gold import gold_features
 from strata.session import materialize
 
 RATE = "death_rate_per_100k"
-FEATURES = ("lag1", "lag2", "lag3", "rolling3")
+FEATURES = ("lag1", "lag2", "lag3")
 
 
 def _training(gold: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def forecast(gold: DataFrame, reg_param: float = 1e-6) -> DataFrame:
     nxt = next_period_features(gold)
     complete = nxt.dropna(subset=list(FEATURES))
     if train.limit(len(FEATURES) + 2).count() > len(FEATURES) + 1:
-        model = LinearRegression(solver="normal", regParam=reg_param, labelCol="label").fit(train)
+        model = LinearRegression(loss="huber", regParam=reg_param, labelCol="label").fit(train)
         scored = model.transform(assembler.transform(complete)).select(
             "country", "last_year", F.col("prediction").alias("death_rate_forecast"), F.lit("model").alias("method")
         )
@@ -91,7 +90,8 @@ def backtest(gold: DataFrame, reg_param: float = 1e-6) -> DataFrame:
     trailing mean.
 
     One row per region plus an 'ALL' row: scored entities, mean absolute error and root mean square
-    error of the predicted death rate against the actual one.
+    error of the predicted death rate against the actual one.  For entities whose previous rate is known,
+    mae_with_last is the model's mean absolute error and last_value_mae that of repeating the rate.
     """
     last = gold.groupBy("country").agg(F.max("year").alias("_last"))
     tagged = gold.join(last, "country").withColumn("_held_out", F.col("year") == F.col("_last"))
@@ -110,24 +110,26 @@ def backtest(gold: DataFrame, reg_param: float = 1e-6) -> DataFrame:
     train = assembler.transform(complete.where(~F.col("_held_out")))
     held = rows.where(F.col("_held_out") & F.col("rolling3").isNotNull())
     if train.limit(len(FEATURES) + 2).count() > len(FEATURES) + 1:
-        model = LinearRegression(solver="normal", regParam=reg_param, labelCol="label").fit(train)
+        model = LinearRegression(loss="huber", regParam=reg_param, labelCol="label").fit(train)
         scored = model.transform(assembler.transform(held.dropna(subset=list(FEATURES)))).select(
-            "country", "who_region", "label", "prediction"
+            "country", "who_region", "label", "lag1", "prediction"
         )
         rest = held.join(scored.select("country"), "country", "left_anti").select(
-            "country", "who_region", "label", F.col("rolling3").alias("prediction")
+            "country", "who_region", "label", "lag1", F.col("rolling3").alias("prediction")
         )
         predicted = scored.unionByName(rest)
     else:
-        predicted = held.select("country", "who_region", "label", F.col("rolling3").alias("prediction"))
+        predicted = held.select("country", "who_region", "label", "lag1", F.col("rolling3").alias("prediction"))
     err = predicted.withColumn("_e", F.col("prediction") - F.col("label"))
     stats = [
         F.count_distinct("country").alias("entities"),
         F.avg(F.abs("_e")).alias("mae"),
         F.sqrt(F.avg(F.col("_e") * F.col("_e"))).alias("rmse"),
+        F.avg(F.when(F.col("lag1").isNotNull(), F.abs("_e"))).alias("mae_with_last"),
+        F.avg(F.abs(F.col("lag1") - F.col("label"))).alias("last_value_mae"),
     ]
     per_region = err.groupBy("who_region").agg(*stats)
-    overall = err.agg(*stats).select(F.lit("ALL").alias("who_region"), "entities", "mae", "rmse")
+    overall = err.agg(*stats).select(F.lit("ALL").alias("who_region"), "entities", "mae", "rmse", "mae_with_last", "last_value_mae")
     return per_region.unionByName(overall)
 
 

@@ -140,3 +140,10 @@ def test_forecast_backtest_scores_held_out_rows(spark, sf001):
     assert overall["entities"] > 0
     assert 0 <= overall["mae"] <= overall["rmse"]
     assert sum(r["entities"] for k, r in rows.items() if k != "ALL") == overall["entities"]
+
+
+def test_forecast_beats_the_last_known_rate(spark, data_dir):
+    from strata.plans.forecast import forecast_backtest
+
+    overall = forecast_backtest(spark, f"{data_dir}/sf0.1").where("who_region = 'ALL'").first()
+    assert overall["mae_with_last"] < overall["last_value_mae"], overall
