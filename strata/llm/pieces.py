@@ -1,11 +1,12 @@
-"""SentencePiece encoding by a streaming Viterbi search, and lossless decoding."""
+"""SentencePiece encoding by a streaming search for the merged pieces, and lossless decoding."""
 
 from __future__ import annotations
 
 import functools
+import itertools
+import math
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -17,15 +18,17 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 CACHED_WORDS = 250_000
+CACHED_PAIRS = 250_000
 ROWS_AT_ONCE = 256
 
 
 class PieceModel:
-    """The pieces of a SentencePiece model with byte pieces, scored as the model file scores them.
+    """The pieces of a SentencePiece BPE model with byte pieces.
 
-    A text is encoded as the best-scoring sequence of pieces over its characters, with a leading space
-    added and spaces written as U+2581.  A character that is no piece, and U+2581 itself, becomes its
-    UTF-8 bytes, so decoding gives back exactly the text.
+    A text is encoded as the model's merges leave it: of all neighbours that form a piece, the best-scored
+    and then leftmost pair is joined first, again and again.  A leading space is added and spaces are
+    written as U+2581.  A character that is no piece, and U+2581 itself, becomes its UTF-8 bytes, so
+    decoding gives back exactly the text.
     """
 
     def __init__(self, model_file: bytes):
@@ -43,12 +46,13 @@ class PieceModel:
                 self.pieces[piece] = (model.get_score(i), i)
                 self.spelled[i] = piece.replace(SPACE, " ").encode()
         self.longest = max(map(len, self.pieces))
-        self.worst = min(score for score, _ in self.pieces.values()) - 10
-        self.matcher = ahocorasick.Automaton()  # finds the pieces that end at each character
-        for piece, (score, i) in self.pieces.items():
-            self.matcher.add_word(piece, (len(piece), score, i))
+        self.matcher = ahocorasick.Automaton()  # finds the longer pieces that end at each character
+        for piece in self.pieces:
+            if len(piece) > 1 and self.merged(piece) == [piece]:
+                self.matcher.add_word(piece, piece)
         self.matcher.make_automaton()
-        # Without a piece that has a space after another character, every path has a boundary before a word.
+        self.stay_apart = functools.lru_cache(CACHED_PAIRS)(self._stay_apart)
+        # Without a piece that has a space after another character, no merge joins a word to the one before.
         self.words_apart = not any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
         self.known: dict[str, bytes] = {}
         self.known_before: dict[str, bytes] = {}
@@ -56,44 +60,64 @@ class PieceModel:
     def __reduce__(self):
         return piece_model_of, (self.model_file,)
 
+    def merged(self, chars: str) -> list[str]:
+        """The symbols that the merges leave of a few characters; the work grows with their square."""
+        none = (-math.inf, -1)
+        symbols = list(chars)
+        scores = [self.pieces.get(a + b, none)[0] for a, b in itertools.pairwise(symbols)]
+        while scores and (best := max(scores)) > -math.inf:
+            k = scores.index(best)
+            symbols[k : k + 2] = [symbols[k] + symbols[k + 1]]
+            del scores[k]
+            if k:
+                scores[k - 1] = self.pieces.get(symbols[k - 1] + symbols[k], none)[0]
+            if k < len(scores):
+                scores[k] = self.pieces.get(symbols[k] + symbols[k + 1], none)[0]
+        return symbols
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        return self.merged(left + right) == [left, right]
+
     def search(self, chars: str) -> Iterator[int]:
-        """Ids of the best path, given out as soon as all paths still open share a boundary."""
-        check_every, spelled_out = 4 * self.longest, 4 * self.worst
-        base, scores, back, ids = 0, [0.0], [0], [-1]  # from boundary ``base`` on
+        """Ids of the merged text, given out as soon as all paths still open share a boundary.
+
+        Merges leave a sequence of pieces exactly if they leave every two neighbours in it, so one piece
+        can end at each boundary: the one that stays apart from the last piece before it.
+        """
+        check_every = 4 * self.longest
+        base, ends = 0, [""]  # the piece that ends at each boundary, from boundary ``base`` on
 
         def path(end: int) -> Iterator[int]:
             found = []
             while end > base:
-                found.append((back[end - base], end))
-                end = back[end - base]
-            for start, stop in reversed(found):
-                if ids[stop - base] >= 0:
-                    yield ids[stop - base]
+                found.append(ends[end - base])
+                end -= len(found[-1])
+            for piece in reversed(found):
+                if piece in self.pieces:
+                    yield self.pieces[piece][1]
                 else:
-                    yield from (self.byte_ids[b] for b in chars[start:stop].encode())
+                    yield from (self.byte_ids[b] for b in piece.encode())
 
         def shared(end: int) -> int:
             open_ends = set(range(max(end - self.longest + 1, base), end + 1))
             while len(open_ends) > 1:
                 last = max(open_ends)
                 open_ends.remove(last)
-                open_ends.add(back[last - base])
+                open_ends.add(last - len(ends[last - base]))
             return open_ends.pop()
 
-        at = 0  # the last boundary that has a best path
-        for last, (length, score, piece) in chain(self.matcher.iter(chars), [(len(chars) - 1, (0, 0.0, -1))]):
+        at = 0  # the last boundary that has a piece
+        for last, piece in itertools.chain(self.matcher.iter(chars), [(len(chars) - 1, "")]):
             while at <= last:
                 if at - base >= check_every and at % check_every == 0 and (common := shared(at)) > base:
                     yield from path(common)
-                    drop = common - base
-                    scores, back, ids, base = scores[drop:], back[drop:], ids[drop:], common
-                scores.append(scores[-1] + spelled_out)
-                back.append(at)
-                ids.append(-1)
+                    ends, base = ends[common - base :], common
+                ends.append(chars[at])
                 at += 1
-            total = scores[at - length - base] + score
-            if total > scores[-1]:
-                scores[-1], back[-1], ids[-1] = total, at - length, piece
+            if piece:
+                before = ends[at - len(piece) - base]
+                if not before or self.stay_apart(before, piece):
+                    ends[-1] = piece
         yield from path(len(chars))
 
     def _word(self, word: str) -> bytes:

@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -134,13 +135,17 @@ def test_pieces_round_trip(spark):
 def test_streaming_search_equals_search_over_the_whole_text():
     model = load_piece_model()
     text = "▁" + "thequickbrownfox" * 20
-    best = [(0.0, [])]
-    for end in range(1, len(text) + 1):
-        best.append(max(
-            ((best[s][0] + model.pieces[text[s:end]][0], best[s][1] + [model.pieces[text[s:end]][1]])
-             for s in range(max(0, end - model.longest), end) if text[s:end] in model.pieces), key=lambda x: x[0]))
-    score = {i: s for s, i in model.pieces.values()}
-    assert sum(score[i] for i in model.search(text)) == pytest.approx(best[-1][0])
+    assert list(model.search(text)) == [model.pieces[piece][1] for piece in model.merged(text)]
+
+
+def test_pieces_equal_the_library(spark, sf001):
+    model = load_piece_model()
+    library = sentencepiece.SentencePieceProcessor(model_proto=model.model_file)
+    assert library.decode(model.encode("the government").tolist()[:1]) == "the"
+    rows = [t or "" for t, in spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect()]
+    rows += [t or "" for t in ODD] + ["thequickbrownfox" * 200, " " * 37 + "x" + " " * 50, "word" * 300 + "\U0001f600" * 40]
+    rows = [t for t in rows if "▁" not in t]  # the library reads this character as a space
+    assert [model.encode(t).tolist() for t in rows] == [library.encode(t) for t in rows]
 
 
 def test_token_blocks_equal_the_plain_tokenizer(spark):
