@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from strata.llm.benchmarks import benchmark_indexes, leaks_column
 from strata.llm.language import train_language_model
-from strata.llm.licences import licences_in
+from strata.llm.licences import RULES, licences_in
 from strata.llm.lm import score_texts
 from strata.llm.minhash import near_duplicates
 from strata.llm.pieces import decode_column, encode_documents, load_piece_model
@@ -181,6 +181,24 @@ def test_licences():
     assert licences_in(None) == licences_in("") == licences_in("a driving licence") == []
 
 
+def test_every_licence_rule_finds_its_full_text():
+    for licence, parts in RULES:
+        whole = " ".join(f"Licensed under {p}." if re.fullmatch(r"[\w.-]+", p) else p.replace("*", "the University") + "\n\n" for p in parts)
+        assert [x for x, _, _ in licences_in(whole)] == [licence], whole
+
+
+def test_standard_notices():
+    gnu = "# This program is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n# the Free Software Foundation{} either version {} of the License, or\n# (at your option) any later version.\n"
+    apache = "Licensed under the Apache License, Version 2.0 (the \"License\");"
+    rest = "\nyou may not use this file except in compliance with the License.\nYou may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n"
+    for notice, licence in [
+        (gnu.format(":", "General Public License", ",", 3), "GPL-3.0-or-later"),
+        (gnu.format(";", "General Public License", ";", 2), "GPL-2.0-or-later"),
+        (apache, "Apache-2.0"), (apache + rest, "Apache-2.0"),
+    ]:
+        assert [x for x, _, _ in licences_in(notice)] == [licence]
+
+
 def test_benchmark_passages(spark):
     items = sentences(7, 30, 30) + ["", None, "two words"]
     changed = items[2].split()
