@@ -199,6 +199,19 @@ def test_standard_notices():
         assert [x for x, _, _ in licences_in(notice)] == [licence]
 
 
+def test_grants_by_name():
+    for notice, licences in [
+        ("This project is licensed under the MIT License", ["MIT"]),
+        ("Released under the GNU General Public License, version 3", ["GPL-3.0"]),
+        ("Foo may be used as it is. It is distributed under the terms of the GNU Lesser General Public License v2.1 or later.", ["LGPL-2.1-or-later"]),
+        ("Licensed under the GNU Affero General Public License v3.0.", ["AGPL-3.0"]),
+        ("made available under the terms of the Eclipse Public License 2.0 which", ["EPL-2.0"]),
+        ("Licensed under either of Apache License 2.0 or MIT license.", ["Apache-2.0", "MIT"]),
+        ("This is not licensed under the MIT License.", []),
+    ]:
+        assert [x for x, _, _ in licences_in(notice)] == licences
+
+
 def test_benchmark_passages(spark):
     items = sentences(7, 30, 30) + ["", None, "two words"]
     changed = items[2].split()
