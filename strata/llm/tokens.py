@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 BLOCK_IDS = 1_000_000
 PAIRS_A_ROUND = 2048
-LEAST_COUNT = 24
+LEAST_COUNT = 4  # a rule takes the space of three symbols
 CACHED_UNITS = 400_000
 END_ID = 0
 SPACE = "\u0120"  # how a byte-level vocabulary writes a space
@@ -93,34 +93,38 @@ def encoder_of(tokenizer_json: str) -> TokenEncoder:
 
 
 def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Re-Pair: replace frequent pairs of neighbours by new symbols until a round saves under four per cent.
+    """Re-Pair: replace frequent pairs of neighbours by new symbols until a round saves under one per cent.
 
     Returns the rules (pairs of symbols; rule k is the symbol first_rule + k), the number of ids each
     expands to, and the remaining sequence.  A round takes many pairs at once, none of which begins with
-    a symbol that another ends with, so that their occurrences never overlap.
+    a symbol that another ends with, so that their occurrences never overlap; of a run of one symbol, every
+    second neighbour counts.
     """
     sequence = ids.astype(np.uint32)
     rules, lengths = [np.zeros((0, 2), np.uint32)], np.zeros(0, np.uint32)
     while len(sequence) > 1:
         codes = sequence[:-1].astype(np.uint64) << np.uint64(32) | sequence[1:]
-        pairs, counts = np.unique(codes, return_counts=True)
+        places, equal = np.arange(len(codes)), sequence[:-1] == sequence[1:]
+        apart = ~equal | ((places - np.maximum.accumulate(np.where(equal, -1, places))) % 2 == 1)
+        pairs, counts = np.unique(codes[apart], return_counts=True)
         frequent = np.flatnonzero(counts >= LEAST_COUNT)
         frequent = frequent[np.argsort(-counts[frequent], kind="stable")][: 2 * PAIRS_A_ROUND]
         lefts, rights, chosen = set(), set(), []
         for k, pair in zip(frequent.tolist(), pairs[frequent].tolist()):
             left, right = pair >> 32, pair & 0xFFFFFFFF
-            if left != right and left not in rights and right not in lefts:
+            if left not in rights and right not in lefts:
                 lefts.add(left)
                 rights.add(right)
                 chosen.append(k)
-        if not chosen or counts[chosen].sum() < len(sequence) // 25:
+        if not chosen or counts[chosen].sum() < len(sequence) / 100:
             break
         chosen = pairs[np.sort(chosen)]
         new = first_rule + len(lengths)
         roles = np.zeros(new, np.uint8)
-        roles[list(lefts)], roles[list(rights)] = 1, 2
+        roles[list(lefts)] = 1
+        roles[list(rights)] |= 2
         role = roles[sequence]
-        at = np.flatnonzero((role[:-1] == 1) & (role[1:] == 2))
+        at = np.flatnonzero((role[:-1] & 1 > 0) & (role[1:] & 2 > 0) & apart)
         slot = np.minimum(np.searchsorted(chosen, codes[at]), len(chosen) - 1)
         hit = chosen[slot] == codes[at]
         sequence[at[hit]] = new + slot[hit]

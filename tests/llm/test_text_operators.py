@@ -170,6 +170,14 @@ def test_grammar_gives_back_any_range():
         assert (decode_range(sequence, 500, rules, lengths, start, stop) == ids[start:stop]).all()
 
 
+def test_runs_and_rare_pairs_are_shortened():
+    run = np.full(100_001, 7)
+    rare = np.tile(np.random.default_rng(8).permutation(500), 6)
+    for ids, most in ((run, 16), (rare, 60), (np.concatenate([run, rare, run]), 100)):
+        rules, _, sequence = compress(ids, 500)
+        assert len(sequence) <= most and (expand(sequence, 500, rules) == ids).all()
+
+
 def test_licences():
     notice = "Intro.\nReleased under the MIT License.\nMore text\n# Redistribution and use in source and binary forms, with or\n# without modification, are permitted provided that the following conditions are met:\n"
     source = "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n"
