@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import re
 import struct
 import uuid
 import zipfile
@@ -28,10 +29,10 @@ EPOCH = "1970-01-01T00:00:00Z"
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    """A file system and path for a URI or a local path; Hadoop writes local URIs with one slash."""
+    """A file system and path for a URI or a local path; Hadoop writes local URIs with one slash, and S3 as s3a."""
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), "/" + uri[5:].lstrip("/")
-    return fs.FileSystem.from_uri(uri) if "://" in uri else (fs.LocalFileSystem(), uri)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri)) if "://" in uri else (fs.LocalFileSystem(), uri)
 
 
 @dataclass
@@ -115,10 +116,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         rows.where(F.octet_length("payload") >= LEAST_REVISIT).groupBy("payload_digest")
         .agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n"), "holders")
     rows = rows.join(holders, "payload_digest", "left").withColumn(
-        "refers_to", F.when(F.col("holder") != F.col("page_id"), F.col("holder"))).drop("holder")
+        "refers_to", F.when(F.col("holder") != F.col("page_id"), F.col("holder").cast("string"))).drop("holder")
 
     def write(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        records = (row for part in parts for row in part.astype({"refers_to": object}).itertuples())
+        records = (row for part in parts for row in part.itertuples())
         row = next(records, None)
         while row is not None:
             system, top = _open(folder)
@@ -127,7 +128,6 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             with system.open_output_stream(f"{top}/{name}") as stream, zipfile.ZipFile(stream, "w") as archive:
                 with archive.open(WARC_MEMBER, "w", force_zip64=True) as member:
                     while row is not None and at < ARCHIVE_BYTES:
-                        row = row._replace(refers_to=None if pd.isna(row.refers_to) else int(row.refers_to))
                         data = _record(row)
                         member.write(data)
                         index.append(f'{row.page_id} {at} {len(data)}\n')
@@ -185,4 +185,4 @@ def read_archives(archives: DataFrame, with_payload: bool = False) -> DataFrame:
 
 def _frame(rows: list[tuple], with_payload: bool) -> pd.DataFrame:
     names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"][: 5 + with_payload]
-    return pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+    return pd.DataFrame(rows, columns=names, dtype=object)  # whole numbers beside nulls would become floats

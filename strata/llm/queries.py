@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from strata.llm.archives import read_archives, write_archives
 from strata.llm.benchmarks import benchmark_indexes, leaks_column
+from strata.llm.codebooks import codebooks_digest, compress_vectors
 from strata.llm.language import train_language_model
 from strata.llm.licences import licence_column
 from strata.llm.lm import score_texts
 from strata.llm.minhash import near_duplicates
 from strata.llm.pieces import encode_documents, load_piece_model
 from strata.llm.quality import train_quality_model
+from strata.llm.shards import jump_shard, read_shards, write_shards
 from strata.llm.tokens import read_token_blocks, write_token_blocks
 from strata.llm.vectors import linked_vectors
-from strata.session import new_work_dir
+from strata.llm.whitening import whiten_vectors
+from strata.session import materialize, new_work_dir
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -90,3 +93,31 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     indexes = benchmark_indexes(_table(spark, sf_dir, "benchmark"))
     docs = _table(spark, sf_dir, "documents").select("doc_id", leaks_column(indexes, "text").alias("leaks"))
     return docs.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding along the 32 principal components of all, scaled to unit variance, a row for each."""
+    found, model, error = whiten_vectors(_table(spark, sf_dir, "embeddings"))
+    shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding as four bytes, with the error that this makes for it and for all of its label."""
+    found, books = compress_vectors(_table(spark, sf_dir, "embeddings"), keep=("label",))
+    found = materialize(found, "codes")
+    labels = materialize(found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return found.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str, shards: int = 8) -> DataFrame:
+    """All documents written to shards by their id, and where each would be with one more shard."""
+    docs, path = _table(spark, sf_dir, "documents"), new_work_dir(spark, "shards")
+    write_shards(docs, path, shards)
+    text = F.coalesce("text", F.lit(""))
+    return read_shards(spark, path, docs.schema).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", "slot", jump_shard(shards + 1, "doc_id").alias("grown_shard"))

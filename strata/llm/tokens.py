@@ -66,7 +66,8 @@ class TokenEncoder:
                     known[unit] = b""
                     missing.append(unit)
         words = [unit for unit in missing if unit.rfind(" ") == 0]
-        self._learn_words(words)
+        if words:
+            self._learn_words(words)
         others = [unit for unit in missing if unit.rfind(" ") != 0]
         for unit, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             known[unit] = np.array(found.ids, np.uint32).tobytes()
@@ -75,7 +76,6 @@ class TokenEncoder:
             self.known, self.known_before = {}, known
         return out
 
-
     def _learn_words(self, words: list[str]) -> None:
         """Encode units that each begin with their only space in one go, and tell them apart by it."""
         (found,) = self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
