@@ -71,7 +71,7 @@ def fit_codebooks(x: DataFrame, width: int, parts: int, entries: int, rounds: in
     own vectors, so only sums are shuffled, and only the sums of all entries reach the driver.
     """
     first = x.orderBy(F.asc_nulls_last("vec_id"), "x").limit(entries).select("x").toPandas()["x"]
-    books = matrix(first, width).reshape(len(first), parts, -1).transpose(1, 0, 2).copy()
+    books = matrix(first, width).reshape(len(first), parts, width // parts).transpose(1, 0, 2).copy()
     if not len(first):
         return books
 
