@@ -78,6 +78,12 @@ def verify_snapshots(manifest: DataFrame, listing: DataFrame) -> DataFrame:
     return out.join(ok, list(SNAPSHOT_KEYS), "left").select("path", "dataset_name", "snapshot_id", "present", "snapshot_ok")
 
 
+def all_present(verification: DataFrame) -> DataFrame:
+    """One row over a table of verify_snapshots: whether every file is present, and how many are missing."""
+    return verification.agg(
+        F.coalesce(F.bool_and("present"), F.lit(True)).alias("all_present"), F.count_if(~F.col("present")).alias("missing"))
+
+
 def snapshot_columns(manifest: DataFrame) -> DataFrame:
     """Per visible snapshot: the normalised header names of its smallest path."""
     first = manifest.groupBy(*SNAPSHOT_KEYS).agg(F.min(F.struct("path", "columns")).alias("_first"))
@@ -245,8 +251,3 @@ def snapshot_revisions(all_silver: DataFrame, manifest: DataFrame) -> DataFrame:
     )
     out = both.select("dataset_name", "country", "year", "old_value", "new_value", change.alias("change"))
     return out.where(F.col("change").isNotNull())
-
-
-def snapshot_listing_table(manifest: DataFrame) -> DataFrame:
-    """Visible snapshots with latest modified, earliest fetch time and file count."""
-    return snapshot_times(manifest).select(*SNAPSHOT_KEYS, "modified", "fetched_at", "files")

@@ -14,8 +14,6 @@ current row too, so they are not safe inputs for predicting the same period.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -180,13 +178,6 @@ def gold_features(silver: DataFrame, measures: list[tuple[str, str]] | None = No
     return out.select(*GOLD_COLUMNS)
 
 
-def minmax_normalize(panel: DataFrame, column: str = PERIOD) -> DataFrame:
-    """country, year and the year scaled to [0, 1] with the bounds of the whole panel."""
-    lo = panel.select(F.min(column)).scalar()
-    hi = panel.select(F.max(column)).scalar()
-    return panel.select(ENTITY, PERIOD, scaled(F.col(column), lo, hi).alias(f"{column}_normalized"))
-
-
 def year_gaps(panel: DataFrame) -> DataFrame:
     """Distinct (country, year) keys whose nearest earlier year of the same country is over one back."""
     keys = panel.select(ENTITY, PERIOD).distinct()
@@ -218,7 +209,3 @@ def approx_summary(gold: DataFrame, lg_k: int = 14) -> DataFrame:
         F.count("*").alias("row_count"),
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col(ENTITY), lg_k)).cast("double").alias("countries_estimate"),
     )
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -1,5 +1,5 @@
 """Jobs over the bronze tables: snapshot listing and choice, counts, reconciliation with the stored
-rows and the object listing, orphaned runs, header drift and compaction."""
+rows and the object listing, orphaned runs, header drift, compaction and retention."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import audit
-from strata.operators.snapshots import latest_snapshots, snapshot_listing as listing_of
-from strata.session import new_work_dir
-from strata.sources.bronze_store import BronzeStore, chunk_of
+from strata.operators.snapshots import SNAPSHOT_KEYS, latest_snapshots, pair_filter, ranked_snapshots
+from strata.operators.snapshots import snapshot_listing as listing_of
+from strata.session import materialize, new_work_dir
+from strata.sources.bronze_store import ROW_COLUMNS, BronzeStore
+from strata.sources.published import PublishedTables
 from strata.sources.tables import load_registry, read_table
 
 
@@ -48,13 +50,15 @@ def orphan_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def verify_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Whether every file named by the manifest exists in the object listing, per file and snapshot."""
-    return audit.verify_snapshots(_manifest(spark, root), read_table(spark, root, "object_listing"))
+    """Whether every file named by the manifest exists in the object listing, per file and snapshot.
 
-
-def all_present(verification: DataFrame) -> bool:
-    """The overall verification flag: every manifest file is present."""
-    return verification.where(~F.col("present")).limit(1).count() == 0
+    The overall result, one row saying whether all are present, is published beside the files.
+    """
+    release = PublishedTables(spark, new_work_dir(spark, "verification")).begin()
+    files = release.write("files", audit.verify_snapshots(_manifest(spark, root), read_table(spark, root, "object_listing")))
+    release.write("overall", audit.all_present(files))
+    release.publish()
+    return files
 
 
 def schema_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -62,36 +66,53 @@ def schema_drift(spark: SparkSession, root: str) -> DataFrame:
     return audit.schema_drift(_manifest(spark, root))
 
 
-def compact(store: BronzeStore, staging_root: str) -> DataFrame:
-    """Remove rows that retried writes stored twice, replacing each snapshot's chunks at once.
-
-    The distinct rows are first written to ``staging_root``; the store's chunks are then rewritten
-    from there with dynamic partition overwrite, which swaps each chunk folder in the job commit.
-    """
-    distinct = audit.dedup_bronze(store.rows(), extra=("landed_file",))
-    staging = BronzeStore(store.spark, staging_root)
-    chunk = chunk_of(F.col("source_file"))
-    staging.write_rows(distinct.withColumn("chunk", chunk))
-    store.write_rows(staging.rows().withColumn("chunk", chunk))
-    return store.rows().select("dataset_name", "snapshot_id", "source_file", "line_no", "record")
-
+def compact(store: BronzeStore) -> None:
+    """Remove rows that retried writes stored twice; every snapshot switches to its distinct rows at once."""
+    store.replace(audit.dedup_bronze(store.rows(), extra=("landed_file",)), store.manifest())
 
-def compact_into(rows: DataFrame, store: BronzeStore) -> DataFrame:
-    """Write the distinct rows of ``rows`` (bronze table layout) into ``store`` and read them back.
 
-    Each chunk folder is replaced in the job commit, so every snapshot switches to its compacted
-    rows at once.
-    """
-    chunk = chunk_of(F.col("source_file"))
-    distinct = audit.dedup_bronze(rows.withColumn("landed_file", F.lit(None).cast("string")), extra=("landed_file",))
-    store.write_rows(distinct.withColumn("chunk", chunk))
-    return store.own_rows().select("dataset_name", "snapshot_id", "source_file", "line_no", "record")
+def bronze_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze without the copies retried writes left: one row per distinct row, records compared whole."""
+    store = BronzeStore(spark, new_work_dir(spark, "bronze_dedup"), _rows(spark, root), _manifest(spark, root))
+    compact(store)
+    return store.rows().select(*ROW_COLUMNS)
 
 
-def bronze_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze without the copies retried writes left: one row per distinct row, records compared whole.
+def retention_plan(rows: DataFrame, manifest: DataFrame, listing: DataFrame, keep: int) -> DataFrame:
+    """What becomes of every bronze snapshot: 'kept', 'expired' or 'unpublished', and what it takes up.
 
-    The compacted rows are written to a fresh store under the working folder and read back.
+    Kept are each dataset's ``keep`` newest visible snapshots, in the order of ranked_snapshots.  ``records``
+    counts stored rows, ``files`` the distinct paths that rows or manifest name, and ``size_bytes`` sums up
+    those that ``listing`` (path, size_bytes) knows.
+    """
+    stored = rows.groupBy(*SNAPSHOT_KEYS, F.col("source_file").alias("path")).agg(F.count("*").alias("n"))
+    named = manifest.select(*SNAPSHOT_KEYS, "path").distinct().withColumn("n", F.lit(0).cast("long"))
+    paths = stored.unionByName(named).groupBy(*SNAPSHOT_KEYS, "path").agg(F.sum("n").alias("n"))
+    sizes = paths.join(listing.select("path", "size_bytes"), "path", "left").groupBy(*SNAPSHOT_KEYS).agg(
+        F.sum("n").alias("records"), F.count("path").alias("files"), F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("size_bytes"))
+    ranks = ranked_snapshots(manifest).select(*SNAPSHOT_KEYS, "rank")
+    action = F.when(F.col("rank") <= keep, "kept").when(F.col("rank") > keep, "expired").otherwise("unpublished")
+    return sizes.join(ranks, list(SNAPSHOT_KEYS), "left").select(
+        *SNAPSHOT_KEYS, action.alias("action"), "records", "files", "size_bytes")
+
+
+def expire_snapshots(store: BronzeStore, listing: DataFrame, keep: int = 2) -> DataFrame:
+    """Remove all but each dataset's ``keep`` newest visible snapshots from ``store``; what went and what stayed.
+
+    The kept rows and manifest rows are copied unchanged into a new version of the store, which is then
+    published: a run that stops before that has removed nothing and can be repeated, and the superseded
+    version is one folder for the storage to clean up.  No ingestion may run meanwhile.
     """
-    store = BronzeStore(spark, f"{new_work_dir(spark, 'bronze_dedup')}/store")
-    return compact_into(_rows(spark, root), store)
+    if keep < 1:
+        raise ValueError("at least one snapshot of each dataset must be kept")
+    plan = materialize(retention_plan(store.rows(), store.manifest(), listing, keep), "retention")
+    kept = pair_filter([tuple(r) for r in plan.where("action = 'kept'").select(*SNAPSHOT_KEYS).collect()])
+    if not plan.where("action <> 'kept'").isEmpty():
+        store.replace(store.rows().where(kept), store.manifest().where(kept))
+    return plan
+
+
+def bronze_retention(spark: SparkSession, root: str, keep: int = 2) -> DataFrame:
+    """Superseded and never published snapshots removed from bronze, with the fate of every snapshot."""
+    store = BronzeStore(spark, new_work_dir(spark, "bronze_retention"), _rows(spark, root), _manifest(spark, root))
+    return expire_snapshots(store, read_table(spark, root, "object_listing"), keep)

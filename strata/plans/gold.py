@@ -17,7 +17,8 @@ from strata.operators.ordering import with_position
 from strata.operators.silver import clean_rows, measure_keys_of, newest_rows, silver_all_snapshots
 from strata.operators.snapshots import snapshot_times
 from strata.presets import ENTITY, FEATURE_PRESET, LAG_OFFSETS, PERIOD, RATE_MEASURE
-from strata.session import materialize
+from strata.session import materialize, new_work_dir
+from strata.sources.published import PublishedTables, Release
 from strata.sources.tables import load_registry, read_table
 
 PRESET_NAMES = [p.dataset_name for p in FEATURE_PRESET]
@@ -81,10 +82,24 @@ def build_gold(rows: DataFrame, manifest: DataFrame, as_of: Column | None = None
     return P.gold_features(preset_silver(rows, manifest, as_of))
 
 
-def gold_features(spark: SparkSession, root: str) -> DataFrame:
-    """The feature table: aligned measures, lags, trailing means, changes, region, scaled year, trend."""
-    table = build_gold(read_table(spark, root, "bronze_rows"), read_table(spark, root, "bronze_manifest"))
-    return materialize(table, "features")
+def write_features(features: DataFrame, release: Release) -> DataFrame:
+    """Add the feature table to a release, every file sorted by country, then year, and read it back.
+
+    The panel leaves its windows in that order, so this sorts nothing again.
+    """
+    return release.write("features", features.sortWithinPartitions(ENTITY, PERIOD))
+
+
+def gold_features(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The feature table: aligned measures, lags, trailing means, changes, region, scaled year, trend.
+
+    It replaces the one published under ``out_root``, by default a new working folder.
+    """
+    tables = PublishedTables(spark, out_root or new_work_dir(spark, "features"))
+    release = tables.begin()
+    write_features(build_gold(read_table(spark, root, "bronze_rows"), read_table(spark, root, "bronze_manifest")), release)
+    release.publish()
+    return tables.read("features")
 
 
 def panel_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Refresh and scheduled runs: silver and gold rebuilt from bronze, and the daily ingest-then-refresh.
 
-``full_refresh`` resolves every snapshot and validates every record (in run_silver's staging pass)
-before the first published write, writes all silver tables in one job commit, builds gold from the
-silver just written, and summarises it.  Rerunning on the same bronze gives the same tables.
+A refresh chooses every snapshot, validates every record and writes all tables before readers see any of it:
+silver tables, drop audit, quarantine, feature table and summary are published in one release.  A run that
+stops earlier leaves the previous tables in place.  Rerunning on the same bronze gives the same tables.
 """
 
 from __future__ import annotations
@@ -14,42 +14,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import panel as P
-from strata.operators.snapshots import latest_snapshots
+from strata.operators.silver import newest_pairs
+from strata.operators.snapshots import pair_filter
+from strata.plans.gold import write_features
 from strata.plans.ingest import IngestResult, ingest, ingest_report, overall
-from strata.plans.silver import SilverResult, run_silver
-from strata.presets import FEATURE_PRESET, GOLD_COLUMNS
-from strata.session import materialize, new_work_dir
+from strata.plans.silver import silver_table, write_silver
+from strata.presets import FEATURE_PRESET, GOLD_COLUMNS, PresetDataset
+from strata.session import new_work_dir
 from strata.sources.bronze_store import BronzeStore
+from strata.sources.published import PublishedTables, Release
 from strata.sources.tables import DatasetSpec, load_registry, read_table
 
 
-@dataclass
-class RefreshResult:
-    """Outputs of one refresh."""
-
-    silver: SilverResult
-    gold_path: str
-    summary: DataFrame
-    silver_counts: DataFrame
-
+def rebuild(
+    chosen: DataFrame, pairs: list[tuple[str, str]], specs: list[DatasetSpec] | tuple[PresetDataset, ...], release: Release
+) -> None:
+    """Add silver, features and a summary to ``release``, from the bronze rows of one snapshot per dataset.
 
-def full_refresh_run(rows: DataFrame, manifest: DataFrame, specs: list[DatasetSpec], out_root: str) -> RefreshResult:
-    """Rebuild silver for every registered dataset and gold from the three preset silver tables."""
-    spark = rows.sparkSession
-    names = {s.dataset_name for s in specs}
+    ``pairs`` names the snapshots (dataset_name, snapshot_id).  The summary has one row; ``snapshots`` says
+    which snapshot each silver table came from and how many rows it has.
+    """
+    spark = chosen.sparkSession
+    write_silver(chosen, specs, release)
+    features = write_features(P.gold_features(release.read(*[silver_table(p) for p in FEATURE_PRESET])), release)
+    silver = release.read(*[silver_table(s) for s in specs])
+    counts = silver.groupBy("dataset_name").agg(F.count("*").alias("row_count"))
+    names = spark.createDataFrame(pairs, "dataset_name string, snapshot_id string")
+    snapshots = release.write("snapshots", names.join(counts, "dataset_name", "left").fillna(0, ["row_count"]))
+    silver_rows = snapshots.agg(F.sum("row_count")).first()[0]
+    release.write("summary", P.summarize(features, len(GOLD_COLUMNS)).withColumn("silver_rows", F.lit(silver_rows).cast("long")))
+
+
+def full_refresh_run(
+    rows: DataFrame, manifest: DataFrame, specs: list[DatasetSpec], out_root: str, **others: DataFrame
+) -> PublishedTables:
+    """Replace the silver tables of every registered dataset and the feature table under ``out_root``.
+
+    ``others`` are further tables to publish with them.
+    """
+    names = [s.dataset_name for s in specs]
     missing = [p.dataset_name for p in FEATURE_PRESET if p.dataset_name not in names]
     if missing:
         raise LookupError(f"feature preset dataset(s) not registered: {', '.join(missing)}")
-    silver = run_silver(rows, manifest, specs, out_root)
-    silver_all = silver.table(spark)
-    preset = silver_all.where(F.col("dataset_name").isin([p.dataset_name for p in FEATURE_PRESET]))
-    gold_path = f"{out_root}/gold/features"
-    P.gold_features(preset).write.mode("overwrite").parquet(gold_path)
-    gold = spark.read.parquet(gold_path)
-    chosen = latest_snapshots(manifest).select("dataset_name", "snapshot_id")
-    counts = chosen.join(silver_all.groupBy("dataset_name").agg(F.count("*").alias("row_count")), "dataset_name", "left")
-    summary = P.summarize(gold, len(GOLD_COLUMNS)).withColumn("silver_rows", silver_all.select(F.count("*")).scalar())
-    return RefreshResult(silver, gold_path, summary, counts)
+    pairs = newest_pairs(manifest, names)
+    tables = PublishedTables(rows.sparkSession, out_root)
+    release = tables.begin()
+    rebuild(rows.where(pair_filter(pairs)), pairs, specs, release)
+    for name, df in others.items():
+        release.write(name, df)
+    release.publish()
+    return tables
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -57,24 +71,15 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     rows = read_table(spark, root, "bronze_rows")
     manifest = read_table(spark, root, "bronze_manifest")
     specs = load_registry(read_table(spark, root, "indicator_sources"))
-    result = full_refresh_run(rows, manifest, specs, new_work_dir(spark, "full_refresh"))
-    return result.summary
-
-
-def silver_snapshots(result: RefreshResult, specs: list[DatasetSpec]) -> DataFrame:
-    """Per registered dataset: the snapshot its silver table was built from and its row count."""
-    spark = result.summary.sparkSession
-    names = spark.createDataFrame([(s.dataset_name,) for s in specs], "dataset_name string")
-    return names.join(result.silver_counts, "dataset_name", "left").select(
-        "dataset_name", "snapshot_id", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")
-    )
+    return full_refresh_run(rows, manifest, specs, new_work_dir(spark, "full_refresh")).read("summary")
 
 
 @dataclass
 class DailyResult:
+    """What a daily run ingested, and the tables it published: those of a refresh and ``ingest_status``."""
+
     ingest: IngestResult
-    refresh: RefreshResult
-    datasets: DataFrame
+    tables: PublishedTables
 
 
 def daily_run_job(lines: DataFrame, specs: list[DatasetSpec], store: BronzeStore, out_root: str, run_time: datetime) -> DailyResult:
@@ -84,8 +89,7 @@ def daily_run_job(lines: DataFrame, specs: list[DatasetSpec], store: BronzeStore
     """
     ing = ingest(lines, specs, store, run_time)
     ing.check()
-    ref = full_refresh_run(store.rows(), store.manifest(), specs, out_root)
-    return DailyResult(ing, ref, silver_snapshots(ref, specs))
+    return DailyResult(ing, full_refresh_run(store.rows(), store.manifest(), specs, out_root, ingest_status=ing.status))
 
 
 def next_run_time(manifest: DataFrame, lines: DataFrame) -> datetime:
@@ -105,8 +109,7 @@ def daily_run(spark: SparkSession, root: str) -> DataFrame:
     specs = load_registry(read_table(spark, root, "indicator_sources"))
     work = new_work_dir(spark, "daily_run")
     store = BronzeStore(spark, f"{work}/bronze", base_rows=rows, base_manifest=manifest)
-    result = daily_run_job(lines, specs, store, f"{work}/out", next_run_time(manifest, lines))
-    return result.datasets
+    return daily_run_job(lines, specs, store, f"{work}/out", next_run_time(manifest, lines)).tables.read("snapshots")
 
 
 def _fresh_ingest(spark: SparkSession, root: str) -> tuple[IngestResult, list[DatasetSpec]]:
@@ -118,17 +121,23 @@ def _fresh_ingest(spark: SparkSession, root: str) -> tuple[IngestResult, list[Da
 
 
 def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed file of an enabled dataset ingested into a fresh bronze store; the stored records."""
+    """Every landed file of an enabled dataset ingested into a fresh bronze store; the stored records.
+
+    The run's status (datasets succeeded and in all, failed names) is published beside the store.
+    """
     result, _ = _fresh_ingest(spark, root)
     result.check()
+    PublishedTables(spark, new_work_dir(spark, "ingest-status")).replace(status=result.status)
     return result.records
 
 
 def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
     """The outcome of every enabled dataset after ingesting all landed files and reading storage back.
 
-    The overall result is written beside the report; a failed verification is reported, not raised.
+    The overall result is published beside the report; a failed verification is reported, not raised.
     """
-    report = materialize(ingest_report(*_fresh_ingest(spark, root)), "ingest-report")
-    materialize(overall(report), "ingest-overall")
+    release = PublishedTables(spark, new_work_dir(spark, "ingest-report")).begin()
+    report = release.write("report", ingest_report(*_fresh_ingest(spark, root)))
+    release.write("overall", overall(report))
+    release.publish()
     return report

@@ -1,17 +1,13 @@
 """The silver stage and the jobs that profile cleaned tables.
 
-``run_silver`` cleans every registered dataset's newest visible snapshot.  Snapshot choice happens
-first (a small aggregation over the manifest); then one pass over the chosen bronze rows writes every
-record with its verdict to a staging table, which is where a fractional year or a missing column
-fails the job, before anything is published.  Only then are the silver tables (one partition per
-silver name, replaced together in one job commit), the drop audit and the quarantine written from
-the staging table.
+``write_silver`` cleans chosen bronze snapshots.  One pass over their rows writes every record with its
+verdict to a staging table, which is where a fractional year or a missing column fails the job.  The silver
+tables, the drop audit and the quarantine are then written from it as parts of a release, so readers keep
+the previous tables until the whole release is published.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,62 +15,42 @@ from strata.operators.snapshots import latest_snapshots, ranked_snapshots, rows_
 from strata.operators import audit
 from strata.operators.panel import region_of
 from strata.operators.silver import annotate, clean_rows, measure_keys_of, newest_rows, silver_all_snapshots as all_snapshots
+from strata.presets import PresetDataset
 from strata.session import materialize, new_work_dir
-from strata.sources.tables import DatasetSpec, load_registry, read_table
+from strata.sources.published import PublishedTables, Release
+from strata.sources.tables import DatasetSpec, load_registry, lookup_map, read_table
 
 SILVER_TABLE_COLUMNS = ("dataset_name", "snapshot_id", "country", "year", "value", "is_aggregate_region")
 
 
-@dataclass
-class SilverResult:
-    """Where the silver stage wrote, and its audit tables."""
-
-    silver_path: str
-    quarantine_path: str
-    audit: DataFrame
+def silver_table(spec: DatasetSpec | PresetDataset) -> str:
+    """The name a dataset's silver table is published under."""
+    return f"silver/{spec.silver_name}"
 
-    def table(self, spark: SparkSession, silver_name: str | None = None) -> DataFrame:
-        """One silver table, or all of them with their silver_name."""
-        if silver_name is None:
-            return spark.read.parquet(self.silver_path)
-        return spark.read.parquet(f"{self.silver_path}/silver_name={silver_name}")
 
+def write_silver(chosen: DataFrame, specs: list[DatasetSpec] | tuple[PresetDataset, ...], release: Release) -> None:
+    """Clean the bronze rows of one snapshot per dataset and add the results to ``release``.
 
-def run_silver(
-    rows: DataFrame, manifest: DataFrame, specs: list[DatasetSpec], out_root: str, as_of=None
-) -> SilverResult:
-    """Clean each dataset's newest visible snapshot and publish silver tables, drop audit and quarantine.
-
-    ``out_root`` receives ``silver/silver_name=<name>/`` (columns dataset_name, snapshot_id, country,
-    year, value, is_aggregate_region), ``quarantine/`` and ``drop_audit/``.  Rerunning replaces them.
+    Its tables: ``silver/<silver name>`` for every dataset (dataset_name, snapshot_id, country, year, value,
+    is_aggregate_region), ``drop_audit`` and ``quarantine``.
     """
-    spark = rows.sparkSession
-    names = [s.dataset_name for s in specs]
-    silver_names = {s.dataset_name: s.silver_name for s in specs}
-    chosen = newest_rows(rows, manifest, names, as_of)
     staged = materialize(annotate(chosen, measure_keys_of(specs), strict=True), "silver-staging")
+    names = {s.dataset_name: s.silver_name for s in specs}
+    name = F.try_element_at(lookup_map(names), F.col("dataset_name")).alias("silver_name")
+    kept = staged.where(F.col("reason").isNull()).select(*SILVER_TABLE_COLUMNS, name)
+    release.write_each("silver", kept, "silver_name", sorted(names.values()))
+    release.write("drop_audit", audit.drop_audit(staged))
+    release.write("quarantine", audit.quarantine(staged))
 
-    silver_path = f"{out_root}/silver"
-    name_col = F.try_element_at(F.create_map(*[F.lit(x) for kv in silver_names.items() for x in kv]), F.col("dataset_name"))
-    kept = staged.where(F.col("reason").isNull()).select(*SILVER_TABLE_COLUMNS, name_col.alias("silver_name"))
-    (
-        kept.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("silver_name")
-        .parquet(silver_path)
-    )
-    drop_path = f"{out_root}/drop_audit"
-    audit.drop_audit(staged).write.mode("overwrite").parquet(drop_path)
-    drops = spark.read.parquet(drop_path)
-    with_rows = {r["dataset_name"] for r in drops.where(F.col("after") > 0).select("dataset_name").collect()}
-    written = {silver_names[d] for d in with_rows}
-    empty = spark.createDataFrame([], kept.drop("silver_name").schema)
-    for name in sorted(set(silver_names.values()) - written):
-        empty.write.mode("overwrite").parquet(f"{silver_path}/silver_name={name}")
-
-    quarantine_path = f"{out_root}/quarantine"
-    audit.quarantine(staged).write.mode("overwrite").parquet(quarantine_path)
-    return SilverResult(silver_path, quarantine_path, drops)
+
+def publish_silver(spark: SparkSession, root: str, out_root: str | None = None) -> PublishedTables:
+    """Clean every registered dataset's newest visible snapshot and replace the silver tables."""
+    rows, manifest, specs = _inputs(spark, root)
+    tables = PublishedTables(spark, out_root or new_work_dir(spark, "silver"))
+    release = tables.begin()
+    write_silver(newest_rows(rows, manifest, [s.dataset_name for s in specs]), specs, release)
+    release.publish()
+    return tables
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -85,14 +61,13 @@ def _inputs(spark: SparkSession, root: str):
 
 
 def silver_clean(spark: SparkSession, root: str) -> DataFrame:
-    """Silver rows of every registered dataset's newest visible snapshot, as published by run_silver."""
-    rows, manifest, specs = _inputs(spark, root)
-    result = run_silver(rows, manifest, specs, new_work_dir(spark, "silver_clean"))
-    return result.table(spark).select("dataset_name", "country", "year", "value", "is_aggregate_region")
+    """Silver rows of every registered dataset's newest visible snapshot, as published."""
+    tables = publish_silver(spark, root)
+    return tables.read(*tables.names("silver/")).select("dataset_name", "country", "year", "value", "is_aggregate_region")
 
 
 def silver_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Silver rows of all registered datasets (the rules of run_silver), computed lazily."""
+    """Silver rows of all registered datasets (the rules of write_silver), computed lazily."""
     rows, manifest, specs = _inputs(spark, root)
     names = [s.dataset_name for s in specs]
     return clean_rows(newest_rows(rows, manifest, names), measure_keys_of(specs), strict=True)
@@ -109,9 +84,7 @@ def drop_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The newest snapshots' records that cleaning drops, with the reason and raw texts."""
-    rows, manifest, specs = _inputs(spark, root)
-    result = run_silver(rows, manifest, specs, new_work_dir(spark, "silver_quarantine"))
-    return spark.read.parquet(result.quarantine_path)
+    return publish_silver(spark, root).read("quarantine")
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:

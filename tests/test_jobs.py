@@ -70,9 +70,9 @@ def test_full_refresh_twice_gives_the_same_tables(spark, sf0001, work_dir):
     specs = load_registry(read_table(spark, sf0001, "indicator_sources"))
     out = f"{work_dir}/out"
     a = full_refresh_run(rows, manifest, specs, out)
-    first = (sorted(map(tuple, a.summary.collect())), Counter(map(tuple, spark.read.parquet(a.gold_path).collect())))
+    first = (sorted(map(tuple, a.read("summary").collect())), Counter(map(tuple, a.read("features").collect())))
     b = full_refresh_run(rows, manifest, specs, out)
-    second = (sorted(map(tuple, b.summary.collect())), Counter(map(tuple, spark.read.parquet(b.gold_path).collect())))
+    second = (sorted(map(tuple, b.read("summary").collect())), Counter(map(tuple, b.read("features").collect())))
     assert first == second
     assert first[0][0][1] == 22
 

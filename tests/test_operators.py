@@ -166,7 +166,7 @@ def test_bronze_chunks_are_rewritten_safely(spark, work_dir):
     land("000", "Entity,Year,v", "a,2000,1", "b,2000,2").check()
     land("001", "Entity,Year,v", "c,2000,3", "d,2000,4").check()
     assert (store.rows().count(), store.manifest().count()) == (4, 2)
-    compact(store, f"{work_dir}/staging")
+    compact(store)
     assert store.rows().count() == 4
     land("001", "Entity,Year,v").check()
     assert (store.rows().count(), store.manifest().count()) == (2, 2)
