@@ -87,14 +87,12 @@ def trailing_mean(measure: str, w: Window, rows: int = TRAILING_ROWS) -> Column:
     return F.avg(finite(F.col(measure))).over(w.rowsBetween(-rows, -1))
 
 
-def pct_change(measure: str, w: Window) -> Column:
-    """(m / p - 1) * 100 against the previous row's value p.
+def change(x: Column, p: Column) -> Column:
+    """(x / p - 1) * 100, the percentage change from a previous value p.
 
-    Null when either is null or there is no previous row.  From a zero base the change is +inf for a
-    positive value, -inf for a negative one and null for zero; any other NaN result is null.
+    Null when either is null.  From a zero base the change is +inf for a positive value, -inf for a
+    negative one and null for zero; any other NaN result is null.
     """
-    x = F.col(measure)
-    p = F.lag(measure, 1).over(w)
     ratio = (F.try_divide(x, p) - F.lit(1.0)) * F.lit(100.0)
     return (
         F.when(x.isNull() | p.isNull(), F.lit(None).cast("double"))
@@ -103,6 +101,11 @@ def pct_change(measure: str, w: Window) -> Column:
     )
 
 
+def pct_change(measure: str, w: Window) -> Column:
+    """The change (see ``change``) of a measure against the previous row; null without one."""
+    return change(F.col(measure), F.lag(measure, 1).over(w))
+
+
 def improving(change: Column) -> Column:
     """1 when the change is below zero (-inf included), else 0, also when it is unknown."""
     return F.when(change < 0, F.lit(1)).otherwise(F.lit(0)).cast("long")

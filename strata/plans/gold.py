@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from strata.operators import panel as P
 from strata.operators.ordering import with_position
-from strata.operators.silver import clean_rows, measure_keys_of, newest_rows, silver_all_snapshots
-from strata.operators.snapshots import snapshot_times
+from strata.operators.silver import clean_rows, measure_keys_of, newest_rows
+from strata.operators.snapshots import pair_filter, snapshot_times
 from strata.presets import ENTITY, FEATURE_PRESET, LAG_OFFSETS, PERIOD, RATE_MEASURE
 from strata.session import materialize, new_work_dir
 from strata.sources.published import PublishedTables, Release
@@ -156,75 +156,104 @@ def replay_moments(manifest: DataFrame) -> DataFrame:
     return chosen.join(complete.select("as_of"), "as_of", "left_semi")
 
 
+def replay(history: DataFrame, moments: DataFrame) -> DataFrame:
+    """Rows, countries and improving rows of the feature table at every moment.
+
+    ``history`` has the cleaned rows of all snapshots in ``moments`` (as_of, dataset_name, snapshot_id).  A
+    country's features depend on its own rows alone, and most snapshots repeat most countries unchanged.  So equal
+    contents are found first, the features of a country are computed once for every combination of contents
+    it ever had, and a moment adds up what its combinations gave.
+    """
+    row = F.xxhash64(PERIOD, "is_aggregate_region", "value")
+    contents = history.groupBy("dataset_name", "snapshot_id", ENTITY).agg(
+        F.count("*").alias("n"), F.bit_xor(row).alias("x"), F.sum(F.pmod(row, F.lit(1 << 31))).alias("s"))
+    alike = Window.partitionBy("dataset_name", ENTITY, "n", "x", "s")
+    contents = materialize(contents.withColumn("content", F.min("snapshot_id").over(alike)), "replay-contents")
+
+    held = [f"content{k}" for k in range(len(PRESET_NAMES))]
+    states = moments.join(contents, ["dataset_name", "snapshot_id"]).groupBy("as_of", ENTITY).agg(*[
+        F.coalesce(F.max(F.when(F.col("dataset_name") == name, F.col("content"))), F.lit("")).alias(column)
+        for name, column in zip(PRESET_NAMES, held)])
+    states = materialize(states, "replay-states")
+    parts = states.select(ENTITY, *held).distinct().select(ENTITY, *held, F.inline(F.array(*[
+        F.struct(F.lit(name).alias("dataset_name"), F.col(column).alias("snapshot_id")) for name, column in zip(PRESET_NAMES, held)])))
+    panel = P.align(parts.join(history, ["dataset_name", "snapshot_id", ENTITY]), P.preset_measures(), group_cols=tuple(held))
+    improved = P.improving(P.pct_change(RATE_MEASURE, P.entity_window(tuple(held))))
+    per_state = panel.select(ENTITY, *held, improved.alias("improving")).groupBy(ENTITY, *held).agg(
+        F.count("*").alias("n"), F.sum("improving").alias("improving"))
+    return states.join(per_state, [ENTITY, *held]).groupBy("as_of").agg(
+        F.sum("n").alias("row_count"), F.count("*").alias("countries"), F.sum("improving").cast("long").alias("improving_rows"))
+
+
 def gold_history_replay(spark: SparkSession, root: str) -> DataFrame:
     """The feature build replayed at every preset publication moment, summarised per moment.
 
-    One job for all moments: each preset snapshot is cleaned once, its rows are tagged with every
-    moment that uses it, and the panel is aligned and windowed per (moment, entity).
+    Only snapshots that some moment uses are read, each once.
     """
-    rows = read_table(spark, root, "bronze_rows")
     manifest = read_table(spark, root, "bronze_manifest")
     moments = materialize(replay_moments(manifest), "replay-moments")
-    history = silver_all_snapshots(rows, manifest, FEATURE_PRESET)
-    used = moments.select("dataset_name", "snapshot_id").distinct()
-    history = materialize(history.join(used, on=["dataset_name", "snapshot_id"], how="left_semi"), "replay-silver")
-    tagged = history.join(moments, on=["dataset_name", "snapshot_id"], how="inner")
-    panel = P.align(tagged, P.preset_measures(), group_cols=("as_of",))
-    w = P.entity_window(("as_of",))
-    flagged = panel.select("as_of", ENTITY, P.improving(P.pct_change(RATE_MEASURE, w)).alias("improving"))
-    summary = flagged.groupBy("as_of").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct(ENTITY).alias("countries"),
-        F.sum("improving").cast("long").alias("improving_rows"),
-    )
+    used = [tuple(r) for r in moments.select("dataset_name", "snapshot_id").distinct().collect()]
+    rows = read_table(spark, root, "bronze_rows").where(pair_filter(used))
+    history = materialize(clean_rows(rows, measure_keys_of(FEATURE_PRESET), strict=False), "replay-silver")
     names = {"malaria_deaths_who": "deaths_snapshot", "malaria_death_rate": "death_rate_snapshot", "malaria_incidence": "incidence_snapshot"}
     snaps = moments.groupBy("as_of").agg(
         *[F.max(F.when(F.col("dataset_name") == ds, F.col("snapshot_id"))).alias(alias) for ds, alias in names.items()]
     )
-    return summary.join(snaps, "as_of").select(
-        "as_of", "row_count", "countries", "improving_rows", "deaths_snapshot", "death_rate_snapshot", "incidence_snapshot"
-    )
+    return snaps.join(replay(history, moments), "as_of", "left").fillna(0).select(
+        "as_of", "row_count", "countries", "improving_rows", *names.values())
 
 
-def all_indicator_features(spark: SparkSession, root: str) -> DataFrame:
-    """Feature rules applied to every registered indicator at once, in long form.
-
-    The full outer join of all datasets on (country, year, flag) has, per key, the product of the
-    datasets' row counts (absent ones counting 1).  In long form each joined row gives one row per
-    dataset, so a dataset's value v at a key appears (product / its own count) times, and an absent
-    dataset one null (product) times.  Those rows are generated directly from per-key counts, without
-    joining the datasets pairwise; partitioned by (dataset, country) and ordered by year, they are
-    exactly that dataset's column of the wide join, so lags, trailing means and changes follow.
+def long_features(silver: DataFrame, names: list[str]) -> DataFrame:
+    """The feature rules for every dataset in ``names``, one row per joined row and dataset.
+
+    The full outer join of all datasets on (country, year, flag) has, per key, the product of the datasets' row
+    counts (absent ones counting 1).  A dataset's value at a key therefore stands in (product / its own count)
+    equal rows, and an absent dataset has one null in as many rows as the product.  Windows run over these
+    runs of equal rows instead of the rows: the three rows before any row lie in its own run or the three
+    runs before.  From the fourth row of a run on, all rows are the same, and are repeated last.
     """
-    rows = read_table(spark, root, "bronze_rows")
-    manifest = read_table(spark, root, "bronze_manifest")
-    specs = load_registry(read_table(spark, root, "indicator_sources"))
-    names = [s.dataset_name for s in specs]
-    silver = clean_rows(newest_rows(rows, manifest, names), measure_keys_of(specs))
-    silver = materialize(silver.select("dataset_name", ENTITY, PERIOD, "is_aggregate_region", "value"), "all-silver")
-    silver = silver.repartition(ENTITY)
     keys = [ENTITY, PERIOD, "is_aggregate_region"]
+    silver = silver.repartition(ENTITY)
     per_ds = silver.groupBy(*keys, "dataset_name").agg(F.count("*").alias("n"))
     per_key = per_ds.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("dataset_name", "n"))).alias("counts"))
     product = F.aggregate(F.map_values("counts"), F.lit(1).cast("long"), lambda acc, x: acc * x)
-    per_key = per_key.select(*keys, "counts", product.alias("total"))
-    expanded = per_key.select(*keys, "counts", "total", F.explode(F.array(*[F.lit(n) for n in names])).alias("dataset_name"))
-    expanded = expanded.withColumn("n", F.try_element_at("counts", F.col("dataset_name")))
-    present = expanded.where(F.col("n").isNotNull()).join(silver, [*keys, "dataset_name"])
-    present = present.select(*keys, "dataset_name", "value", (F.col("total") / F.col("n")).cast("long").alias("copies"))
-    absent = expanded.where(F.col("n").isNull()).select(*keys, "dataset_name", F.lit(None).cast("double").alias("value"), F.col("total").alias("copies"))
-    long = present.unionByName(absent)
-    long = long.select(*keys, "dataset_name", "value", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
+    expanded = per_key.select(*keys, "counts", product.alias("total"), F.explode(F.array(*[F.lit(n) for n in names])).alias("dataset_name"))
+    expanded = expanded.withColumn("n", F.try_element_at("counts", F.col("dataset_name"))).drop("counts")
+    present = expanded.where(F.col("n").isNotNull()).join(silver, [*keys, "dataset_name"]).select(
+        *keys, "dataset_name", "value", (F.col("total") / F.col("n")).cast("long").alias("copies"))
+    absent = expanded.where(F.col("n").isNull()).select(
+        *keys, "dataset_name", F.lit(None).cast("double").alias("value"), F.col("total").alias("copies"))
+
+    reach = max(LAG_OFFSETS)
     w = Window.partitionBy("dataset_name", ENTITY).orderBy(PERIOD)
-    return long.select(
-        "dataset_name",
-        ENTITY,
-        PERIOD,
-        "value",
-        *[F.lag("value", k).over(w).alias(f"lag{k}") for k in LAG_OFFSETS],
-        P.trailing_mean("value", w).alias("rolling3"),
-        P.pct_change("value", w).alias("yoy_pct"),
-    )
+    repeated = lambda value, times: F.array_repeat(value, F.least(times, F.lit(reach)).cast("int"))
+    none = F.array().cast("array<double>")
+    earlier = [F.coalesce(F.lag(repeated(F.col("value"), F.col("copies")), k).over(w), none) for k in range(1, reach + 1)]
+    runs = present.unionByName(absent).select("dataset_name", ENTITY, PERIOD, "value", "copies", F.concat(*earlier).alias("before"))
+    rows = runs.withColumn("nth", F.explode(F.sequence(F.lit(0).cast("long"), F.least(F.col("copies") - 1, F.lit(reach)))))
+    before = F.concat(repeated(F.col("value"), F.col("nth")), "before")
+    rows = rows.select(
+        "dataset_name", ENTITY, PERIOD, "value", *[F.get(before, F.lit(k - 1)).alias(f"lag{k}") for k in LAG_OFFSETS],
+        F.when(F.col("nth") == reach, F.col("copies") - reach).otherwise(1).alias("times"))
+    lags = [f"lag{k}" for k in LAG_OFFSETS]
+    known = F.array_compact(F.array(*[P.finite(F.col(c)) for c in reversed(lags)]))
+    total = F.aggregate(known, F.lit(0.0), lambda acc, x: acc + x)
+    featured = rows.select(
+        "dataset_name", ENTITY, PERIOD, "value", *lags, F.when(F.size(known) > 0, total / F.size(known)).alias("rolling3"),
+        P.change(F.col("value"), F.col("lag1")).alias("yoy_pct"), "times")
+    # Repeated in two steps, so that no list is longer than the square root of the count by much.
+    step = F.ceil(F.sqrt("times"))
+    blocks = featured.withColumn("at", F.explode(F.sequence(F.lit(0).cast("long"), F.col("times") - 1, step)))
+    return blocks.withColumn("_", F.explode(F.sequence(F.lit(1).cast("long"), F.least(step, F.col("times") - F.col("at"))))).drop("_", "at", "times")
+
+
+def all_indicator_features(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rules applied to every registered indicator at once, in long form."""
+    specs = load_registry(read_table(spark, root, "indicator_sources"))
+    names = [s.dataset_name for s in specs]
+    rows = newest_rows(read_table(spark, root, "bronze_rows"), read_table(spark, root, "bronze_manifest"), names)
+    silver = clean_rows(rows, measure_keys_of(specs)).select("dataset_name", ENTITY, PERIOD, "is_aggregate_region", "value")
+    return long_features(materialize(silver, "all-silver"), names)
 
 
 def region_rollup(gold: DataFrame) -> DataFrame:
