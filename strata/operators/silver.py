@@ -152,49 +152,15 @@ def silver_all_snapshots(rows: DataFrame, manifest: DataFrame, specs) -> DataFra
     return clean_rows(visible_rows(rows, manifest, names), measure_keys_of(specs), strict=False)
 
 
-# Wide-frame form of the cleaning rules: for a DataFrame whose columns are the header names (for
-# example a CSV read with a header), the same steps as ``annotate`` one column operation at a time.
+def clean_frame(df: DataFrame, measure_column: str, strict: bool = True, aggregates=AGGREGATE_NAMES) -> DataFrame:
+    """The cleaned rows (country, year, value, is_aggregate_region) of a frame whose columns are header names.
 
-
-def normalize_columns(df: DataFrame) -> DataFrame:
-    """Column names lower-cased, trimmed of white space, spaces turned into '_' (other punctuation kept).
-    When two names normalise alike, the later column is kept."""
-    from strata.functions.text import UNICODE_WHITE_SPACE
-
-    names = [c.lower().strip(UNICODE_WHITE_SPACE).replace(" ", "_") for c in df.columns]
-    last = {n: i for i, n in enumerate(names)}
-    keep = [i for i, n in enumerate(names) if last[n] == i]
-    return df.select(*[F.col(f"`{df.columns[i]}`").alias(names[i]) for i in keep])
-
-
-def rename_columns(df: DataFrame, rename: dict[str, str]) -> DataFrame:
-    """Rename all at once from ``rename`` (keys matched lower-cased); absent keys are ignored."""
-    m = {k.lower(): v for k, v in rename.items()}
-    return df.toDF(*[m.get(c, c) for c in df.columns])
-
-
-def select_configured(df: DataFrame, rename: dict[str, str]) -> DataFrame:
-    """Keep the rename targets that exist, in the map's order."""
-    present = set(df.columns)
-    return df.select(*[f"`{c}`" for c in rename.values() if c in present])
-
-
-def clean_frame(df: DataFrame, entity: str, year: str, measure: str, rename: dict[str, str], strict: bool = True, aggregates=AGGREGATE_NAMES) -> DataFrame:
-    """The cleaning chain on a wide text frame: normalise, rename, select, parse, drop, flag.
-
-    ``rename`` maps source names (for example entity, year and the measure column) to ``entity``,
-    ``year`` and ``measure``.  Output columns: entity, year (long), measure (double) and
-    is_aggregate_region; rows with a null year or measure are dropped.  A missing column raises.
+    For example a CSV file read with its header.  Every row becomes a record, so the rules are those of
+    ``annotate``; a missing column fails when the rows are read.
     """
-    picked = select_configured(rename_columns(normalize_columns(df), rename), rename)
-    missing = [c for c in (entity, year, measure) if c not in picked.columns]
-    if missing:
-        raise KeyError(f"missing column(s) after renaming: {', '.join(missing)}")
-    on_fraction = F.raise_error(F.concat(F.lit("fractional year '"), F.col(year), F.lit("'"))) if strict else None
-    typed = picked.select(
-        F.coalesce(strip_ws(F.col(entity).cast("string")), F.lit("None")).alias(entity),
-        parse_year(F.col(year).cast("string"), on_fraction).cast("long").alias(year),
-        parse_number(F.col(measure).cast("string")).alias(measure),
-    )
-    kept = typed.dropna(subset=[year, measure])
-    return kept.withColumn("is_aggregate_region", F.col(entity).isin(list(aggregates)))
+    entries = F.array(*[F.struct(F.lit(c).alias("k"), F.col(f"`{c}`").cast("string").alias("v")) for c in df.columns])
+    text = F.lit("frame")
+    rows = df.select(
+        text.alias("dataset_name"), text.alias("snapshot_id"), text.alias("source_file"), F.lit(0).alias("line_no"),
+        F.map_from_entries(entries).alias("record"))
+    return clean_rows(rows, {"frame": measure_column.lower()}, strict, aggregates).drop("dataset_name", "snapshot_id")

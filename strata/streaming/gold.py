@@ -4,7 +4,8 @@ Both streams are merged into one (a ``kind`` column tells them apart) so one mic
 sees them in order.  Per micro-batch, with every write keyed by the batch id so a replay overwrites
 its own output:
 
-1. the batch's rows and manifest rows are appended to a staging store;
+1. the batch's rows and manifest rows of the preset datasets are added to a staging store, where the rows
+   lie by dataset and snapshot, so that a newly chosen snapshot is read without the others;
 2. the preset datasets' newest visible snapshots are chosen from all manifest rows seen so far
    (a snapshot counts only once its manifest rows have arrived);
 3. silver is kept for the chosen snapshots: a newly chosen snapshot is cleaned in full, otherwise
@@ -83,11 +84,13 @@ class GoldMaintainer:
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        rows = batch.where(F.col("kind") == "row").select("row.*")
-        man = batch.where(F.col("kind") == "manifest").select("man.*")
-        rows.write.mode("overwrite").parquet(f"{self.root}/rows/batch={batch_id}")
+        rows = batch.where(F.col("kind") == "row").select("row.*").where(F.col("dataset_name").isin(PRESET))
+        man = batch.where(F.col("kind") == "manifest").select("man.*").where(F.col("dataset_name").isin(PRESET))
+        rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "dataset_name", "snapshot_id", "batch").parquet(f"{self.root}/rows")
         man.write.mode("overwrite").parquet(f"{self.root}/manifest/batch={batch_id}")
         all_rows = self._read(f"{self.root}/rows", ROWS_SCHEMA + ", batch bigint").where(F.col("batch") <= batch_id)
+        rows = all_rows.where(F.col("batch") == batch_id).drop("batch")
         all_man = self._read(f"{self.root}/manifest", MANIFEST_SCHEMA + ", batch bigint").where(F.col("batch") <= batch_id)
 
         prev = {r["dataset_name"]: (r["snapshot_id"], r["since"]) for r in self.state(batch_id - 1).collect()}

@@ -1,13 +1,13 @@
-"""Reading landed CSV files and the wide-frame cleaning chain."""
+"""Reading landed CSV files and the cleaning of frames with header names."""
 
 from __future__ import annotations
 
 import os
 
-from strata.operators.silver import clean_frame, normalize_columns
-from strata.sources import landed
+import pytest
 
-SPEC = {"entity": "country", "year": "year", "sh_mlr_incd_p3": "incidence_per_1000"}
+from strata.operators.silver import clean_frame
+from strata.sources import landed
 
 
 def test_landed_files_read_back_as_lines(spark, work_dir):
@@ -35,8 +35,7 @@ def test_wide_frame_cleaning_matches_the_record_rules(spark):
         [(" Kenya\t", "", "2001.0", "2.8e2"), ("World", "", "2000", "0"), (None, "", "2000", "1"), ("Peru", "", "abc", "1"), ("Peru", "", "2002", "1d")],
         " Entity string, Code string, YEAR string, `Sh Mlr Incd P3` string",
     )
-    assert normalize_columns(df).columns == ["entity", "code", "year", "sh_mlr_incd_p3"]
-    out = clean_frame(df, "country", "year", "incidence_per_1000", SPEC)
-    assert out.columns == ["country", "year", "incidence_per_1000", "is_aggregate_region"]
-    got = sorted(tuple(r) for r in out.collect())
+    got = sorted(tuple(r) for r in clean_frame(df, "SH_MLR_INCD_P3").collect())
     assert got == [("Kenya", 2001, 280.0, False), ("None", 2000, 1.0, False), ("World", 2000, 0.0, True)]
+    with pytest.raises(Exception, match="lacks an entity, year or measure column"):
+        clean_frame(df, "deaths").collect()
