@@ -1,93 +1,59 @@
 """Next-period death-rate forecast from the feature table.
 
-A pooled linear model of the three previous rates is fitted on feature rows that have them and a known
-death rate.  Its Huber loss keeps the few very high rates from setting the weights for all others.  Each entity's latest row is then rolled forward one period: its rate becomes lag 1, its lags
-shift, and the trailing mean is taken over the three most recent values.  Entities without enough
-history fall back to that trailing mean; those without any finite value get no forecast.
+A pooled linear model of the three previous rates, and so of their mean and differences, is fitted on feature rows that have them and a known
+death rate.  Its Huber loss keeps the few very high rates from setting the weights for all others.  It then
+predicts the period after each entity's latest row.  Where a previous rate is unknown, the ones before it
+move up and the earliest known one is repeated; entities without any finite rate get no forecast.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.panel import finite
 from strata.plans.gold import gold_features
-from strata.session import materialize
+from strata.presets import RATE_MEASURE as RATE
 
-RATE = "death_rate_per_100k"
 FEATURES = ("lag1", "lag2", "lag3")
+LEAST_ROWS = 5  # a model of three weights, an intercept and a scale
 
 
-def _training(gold: DataFrame) -> DataFrame:
-    cols = {
-        "label": finite(F.col(RATE)),
-        "lag1": finite(F.col(f"{RATE}_lag1")),
-        "lag2": finite(F.col(f"{RATE}_lag2")),
-        "lag3": finite(F.col(f"{RATE}_lag3")),
-        "rolling3": F.col(f"{RATE}_rolling3"),
-    }
-    t = gold.select(*[c.alias(n) for n, c in cols.items()])
-    return t.dropna()
-
-
-def next_period_features(gold: DataFrame) -> DataFrame:
-    """Per entity: its latest year and the feature vector of the period after it."""
-    last = gold.groupBy("country").agg(
-        F.max_by(F.struct("year", RATE, f"{RATE}_lag1", f"{RATE}_lag2"), F.col("year")).alias("r")
-    )
-    v0, v1, v2 = finite(F.col(f"r.{RATE}")), finite(F.col(f"r.{RATE}_lag1")), finite(F.col(f"r.{RATE}_lag2"))
-    present = [F.when(v.isNotNull(), 1).otherwise(0) for v in (v0, v1, v2)]
-    total = F.coalesce(v0, F.lit(0.0)) + F.coalesce(v1, F.lit(0.0)) + F.coalesce(v2, F.lit(0.0))
-    count = present[0] + present[1] + present[2]
-    return last.select(
-        "country",
-        F.col("r.year").alias("last_year"),
-        v0.alias("lag1"),
-        v1.alias("lag2"),
-        v2.alias("lag3"),
-        F.when(count > 0, total / count).alias("rolling3"),
-    )
-
-
-def forecast(gold: DataFrame, reg_param: float = 1e-6) -> DataFrame:
-    """country, forecast_year, death_rate_forecast and the method used ('model' or 'trailing_mean')."""
+def _previous(*newest_first: str) -> list[Column]:
+    """The three latest known rates among the given columns, the earliest repeated where there are fewer."""
+    known = F.array_compact(F.array(*[finite(F.col(c)) for c in newest_first]))
+    return [F.get(known, F.least(F.lit(k), F.size(known) - 1)).alias(name) for k, name in enumerate(FEATURES)]
+
+
+def fit(rows: DataFrame, reg_param: float = 1e-6) -> PipelineModel:
+    """The model of a feature table's death rates; fails when fewer than LEAST_ROWS rows can teach it."""
+    known = rows.select(finite(F.col(RATE)).alias("label"), *[finite(F.col(f"{RATE}_{lag}")).alias(lag) for lag in FEATURES]).dropna()
+    found = known.limit(LEAST_ROWS).count()
+    if found < LEAST_ROWS:
+        raise ValueError(f"a forecast needs {LEAST_ROWS} death rates with three before them; the table has {found}")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    train = assembler.transform(_training(gold))
-    nxt = next_period_features(gold)
-    complete = nxt.dropna(subset=list(FEATURES))
-    if train.limit(len(FEATURES) + 2).count() > len(FEATURES) + 1:
-        model = LinearRegression(loss="huber", regParam=reg_param, labelCol="label").fit(train)
-        scored = model.transform(assembler.transform(complete)).select(
-            "country", "last_year", F.col("prediction").alias("death_rate_forecast"), F.lit("model").alias("method")
-        )
-    else:
-        scored = complete.select(
-            "country", "last_year", F.col("rolling3").alias("death_rate_forecast"), F.lit("trailing_mean").alias("method")
-        )
-    rest = nxt.join(complete.select("country"), "country", "left_anti").select(
-        "country",
-        "last_year",
-        F.col("rolling3").alias("death_rate_forecast"),
-        F.when(F.col("rolling3").isNotNull(), F.lit("trailing_mean")).alias("method"),
-    )
-    out = scored.unionByName(rest)
-    return out.select("country", (F.col("last_year") + 1).alias("forecast_year"), "death_rate_forecast", "method")
+    return Pipeline(stages=[assembler, LinearRegression(loss="huber", regParam=reg_param, labelCol="label")]).fit(known)
+
+
+def forecast(gold: DataFrame) -> DataFrame:
+    """country, forecast_year and death_rate_forecast, null for a country without a rate in its last three rows."""
+    columns = ("year", RATE, f"{RATE}_lag1", f"{RATE}_lag2")
+    last = gold.groupBy("country").agg(F.max_by(F.struct(*columns), "year").alias("r")).select("country", "r.*")
+    coming = last.select("country", (F.col("year") + 1).alias("forecast_year"), *_previous(*columns[1:]))
+    predicted = fit(gold).transform(coming.dropna()).select("country", F.col("prediction").alias("death_rate_forecast"))
+    return coming.select("country", "forecast_year").join(predicted, "country", "left")
 
 
 def death_rate_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Each entity's next death rate forecast from the feature table's lags and trailing means."""
-    gold = materialize(gold_features(spark, root), "forecast-gold")
-    return forecast(gold)
+    """Each entity's next death rate forecast from its previous ones."""
+    return forecast(gold_features(spark, root))
 
 
-def backtest(gold: DataFrame, reg_param: float = 1e-6) -> DataFrame:
-    """Held-out accuracy of the forecast: each entity's last row is hidden from training and predicted
-    from its own lags and trailing mean (which use only earlier rows), the way ``forecast`` would:
-    by the model when that row's history is complete and enough training rows exist, else by the
-    trailing mean.
+def backtest(gold: DataFrame) -> DataFrame:
+    """Held-out accuracy of the forecast: each entity's last row is hidden from training and predicted.
 
     One row per region plus an 'ALL' row: scored entities, mean absolute error and root mean square
     error of the predicted death rate against the actual one.  For entities whose previous rate is known,
@@ -95,38 +61,17 @@ def backtest(gold: DataFrame, reg_param: float = 1e-6) -> DataFrame:
     """
     last = gold.groupBy("country").agg(F.max("year").alias("_last"))
     tagged = gold.join(last, "country").withColumn("_held_out", F.col("year") == F.col("_last"))
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    rows = tagged.select(
-        "country",
-        "who_region",
-        "_held_out",
-        finite(F.col(RATE)).alias("label"),
-        finite(F.col(f"{RATE}_lag1")).alias("lag1"),
-        finite(F.col(f"{RATE}_lag2")).alias("lag2"),
-        finite(F.col(f"{RATE}_lag3")).alias("lag3"),
-        F.col(f"{RATE}_rolling3").alias("rolling3"),
-    ).where(F.col("label").isNotNull())
-    complete = rows.dropna(subset=list(FEATURES))
-    train = assembler.transform(complete.where(~F.col("_held_out")))
-    held = rows.where(F.col("_held_out") & F.col("rolling3").isNotNull())
-    if train.limit(len(FEATURES) + 2).count() > len(FEATURES) + 1:
-        model = LinearRegression(loss="huber", regParam=reg_param, labelCol="label").fit(train)
-        scored = model.transform(assembler.transform(held.dropna(subset=list(FEATURES)))).select(
-            "country", "who_region", "label", "lag1", "prediction"
-        )
-        rest = held.join(scored.select("country"), "country", "left_anti").select(
-            "country", "who_region", "label", "lag1", F.col("rolling3").alias("prediction")
-        )
-        predicted = scored.unionByName(rest)
-    else:
-        predicted = held.select("country", "who_region", "label", "lag1", F.col("rolling3").alias("prediction"))
+    held = tagged.where("_held_out").select(
+        "country", "who_region", finite(F.col(RATE)).alias("label"), finite(F.col(f"{RATE}_lag1")).alias("previous"),
+        *_previous(*[f"{RATE}_{lag}" for lag in FEATURES])).dropna(subset=["label", *FEATURES])
+    predicted = fit(tagged.where("NOT _held_out")).transform(held)
     err = predicted.withColumn("_e", F.col("prediction") - F.col("label"))
     stats = [
         F.count_distinct("country").alias("entities"),
         F.avg(F.abs("_e")).alias("mae"),
         F.sqrt(F.avg(F.col("_e") * F.col("_e"))).alias("rmse"),
-        F.avg(F.when(F.col("lag1").isNotNull(), F.abs("_e"))).alias("mae_with_last"),
-        F.avg(F.abs(F.col("lag1") - F.col("label"))).alias("last_value_mae"),
+        F.avg(F.when(F.col("previous").isNotNull(), F.abs("_e"))).alias("mae_with_last"),
+        F.avg(F.abs(F.col("previous") - F.col("label"))).alias("last_value_mae"),
     ]
     per_region = err.groupBy("who_region").agg(*stats)
     overall = err.agg(*stats).select(F.lit("ALL").alias("who_region"), "entities", "mae", "rmse", "mae_with_last", "last_value_mae")
@@ -135,5 +80,4 @@ def backtest(gold: DataFrame, reg_param: float = 1e-6) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Held-out accuracy of the death-rate forecast, per health region and overall."""
-    gold = materialize(gold_features(spark, root), "backtest-gold")
-    return backtest(gold)
+    return backtest(gold_features(spark, root))

@@ -9,6 +9,7 @@ from collections import Counter
 from functools import reduce
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import envelopes, gold, silver
@@ -147,3 +148,16 @@ def test_forecast_beats_the_last_known_rate(spark, data_dir):
 
     overall = forecast_backtest(spark, f"{data_dir}/sf0.1").where("who_region = 'ALL'").first()
     assert overall["mae_with_last"] < overall["last_value_mae"], overall
+
+
+def test_forecast_needs_rates_to_learn_from(spark):
+    from strata.plans.forecast import RATE, forecast
+
+    columns = f"country string, year long, {RATE} double, {RATE}_lag1 double, {RATE}_lag2 double, {RATE}_lag3 double"
+    rows = [("A", 2000 + k, 5.0 + k % 2, 5.0 + (k + 1) % 2, 5.0 + k % 2, 5.0 + (k + 1) % 2) for k in range(9)]
+    odd = [("B", 2001, 7.0, None, None, None), ("C", 2001, None, None, 3.0, None), ("D", 2001, None, float("inf"), None, None)]
+    found = {r["country"]: r for r in forecast(spark.createDataFrame(rows + odd, columns)).collect()}
+    assert {c: r["forecast_year"] for c, r in found.items()} == {"A": 2009, "B": 2002, "C": 2002, "D": 2002}
+    assert [c for c, r in found.items() if r["death_rate_forecast"] is None] == ["D"]
+    with pytest.raises(ValueError, match="needs 5 death rates"):
+        forecast(spark.createDataFrame(rows[:4], columns))
