@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components, local_roots
@@ -21,6 +21,8 @@ SLICE = 500_000
 BUNDLE = 1_000_000
 ROW_COST = 100
 SKETCH_MARGIN = 0.3
+FILTER_BITS = 1 << 25
+BUCKET_BITS = 1 << 15  # of the bit maps that Spark's functions build
 
 
 def shingle_sets(texts: Iterable[bytes | None], size: int) -> Iterator[np.ndarray]:
@@ -92,36 +94,80 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
     return texts.mapInPandas(sign, "doc_id long, n_shingles long, key binary, bands array<long>, sketch binary")
 
 
-def _sets_of(ids: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """The shingle sets (id, items) of the documents in ``ids`` (doc_id)."""
-    texts = docs.join(ids.distinct(), "doc_id", "left_semi").select("doc_id", F.col("text").cast("binary").alias("text"))
+def _may_hold(ids: DataFrame, column: Column) -> Column:
+    """Whether a doc_id may be among those of ``ids``; false says that it is not.
 
-    def as_sets(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            yield pd.DataFrame({"id": part["doc_id"], "items": [s.tobytes() for s in shingle_sets(part["text"], size)]})
+    The ids are marked in a bit map of fixed size, so that a join with few documents need not shuffle all others.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
+    marked = ids.select(slot("doc_id").alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).toPandas()
+    bits = np.zeros((FILTER_BITS // BUCKET_BITS + 2, BUCKET_BITS // 8), np.uint8)
+    for bucket, part in zip(marked["bucket"], marked["bits"]):
+        bits[bucket] = np.frombuffer(part, np.uint8)
 
-    return materialize(texts.mapInPandas(as_sets, "id long, items binary"), "shingles")
+    @F.pandas_udf("boolean")
+    def known(buckets: pd.Series, positions: pd.Series) -> pd.Series:
+        at = positions.to_numpy(np.int64)
+        return pd.Series((bits[buckets.to_numpy(np.int64), at >> 3] >> (at & 7) & 1).astype(bool))
 
+    return known(F.bitmap_bucket_number(slot(column)), F.bitmap_bit_position(slot(column)))
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets have 100 * intersection >= percent * union."""
-    sets = _sets_of(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), docs, size)
-    both = pairs.join(sets.toDF("a", "items_a"), "a").join(sets.toDF("b", "items_b"), "b")
 
-    def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            keep = []
-            for left, right in zip(part["items_a"], part["items_b"]):
-                x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield part.loc[keep, ["a", "b"]]
+def _compared(places: DataFrame, docs: DataFrame, size: int, compare) -> DataFrame:
+    """Apply ``compare`` to the shingle sets of every piece of work; it returns linked ids (a, b).
+
+    ``places`` has a row for each time a document is needed: piece (a string), doc_id, n_shingles and whatever
+    else ``compare`` uses.  A document's set is made once, beside its text, and travels only to its pieces.
+    Small pieces are bundled.
+    """
+    places = materialize(places, "places")
+    bundles = 1 + (places.agg(F.sum(F.col("n_shingles") + ROW_COST)).first()[0] or 0) // BUNDLE
+    by_document = places.groupBy("doc_id").agg(F.collect_list(F.struct(*[c for c in places.columns if c != "doc_id"])).alias("places"))
+
+    @F.pandas_udf("binary")
+    def as_set(texts: pd.Series) -> pd.Series:
+        return pd.Series([s.tobytes() for s in shingle_sets(texts, size)], dtype=object)
+
+    wanted = docs.where(_may_hold(places, F.col("doc_id"))).select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = wanted.join(materialize(by_document, "needed"), "doc_id")
+    sets = texts.select("doc_id", "places", as_set("text").alias("items")).select("doc_id", "items", F.inline("places"))
+
+    def each(part: pd.DataFrame) -> pd.DataFrame:
+        found = [np.zeros((0, 2), np.int64)]
+        for _, rows in part.groupby("piece", sort=False):
+            found += compare(rows, [np.frombuffer(i, np.uint64) for i in rows["items"]])
+        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+
+    return sets.groupBy(F.pmod(F.xxhash64("piece"), F.lit(bundles)).alias("bundle")).applyInPandas(each, "a long, b long")
 
-    return both.mapInPandas(compare, "a long, b long").distinct()
 
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets have 100 * intersection >= percent * union.
 
-def _likely(pairs: DataFrame, reps: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sketches and set sizes allow the wanted similarity."""
+    Each b has one a.  A piece is one a with a slice of its partners.
+    """
+    stars = materialize(pairs.groupBy("a").agg(F.first("n_a").alias("n_a"), F.ceil(F.sum(F.col("n_b") + ROW_COST) / SLICE).alias("slices")), "stars")
+    piece = lambda k: F.concat_ws(" ", "a", k).alias("piece")
+    partners = pairs.drop("n_a").join(stars, "a").select(
+        piece(F.pmod(F.xxhash64("b"), F.col("slices"))), F.col("b").alias("doc_id"), F.col("n_b").alias("n_shingles"), F.lit(False).alias("first"))
+    firsts = stars.withColumn("k", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))).select(
+        piece(F.col("k")), F.col("a").alias("doc_id"), F.col("n_a").alias("n_shingles"), F.lit(True).alias("first"))
+
+    def compare(rows: pd.DataFrame, sets: list[np.ndarray]) -> list[np.ndarray]:
+        ids, first, found = rows["doc_id"].to_numpy(), rows["first"].to_numpy(bool), []
+        for k in np.flatnonzero(first):
+            for j in np.flatnonzero(~first):
+                common = len(np.intersect1d(sets[k], sets[j], assume_unique=True))
+                if 100 * common >= percent * (len(sets[k]) + len(sets[j]) - common):
+                    found.append(np.array([[ids[k], ids[j]]]))
+        return found
+
+    return _compared(partners.unionByName(firsts), docs, size, compare)
+
+
+def _likeliest(pairs: DataFrame, reps: DataFrame, percent: int) -> DataFrame:
+    """For every b of the pairs (a, b), the a whose sketch is most like its own, if it allows the wanted similarity."""
     sketches = reps.select("doc_id", "n_shingles", "sketch")
     both = pairs.join(sketches.toDF("a", "n_a", "sketch_a"), "a").join(sketches.toDF("b", "n_b", "sketch_b"), "b").where(
         100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
@@ -129,9 +175,11 @@ def _likely(pairs: DataFrame, reps: DataFrame, percent: int) -> DataFrame:
     def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             same = (_as_sketches(part["sketch_a"]) == _as_sketches(part["sketch_b"])).sum(axis=1)
-            yield part.loc[same >= _least_agreement(percent), ["a", "b"]]
+            yield part[["a", "b", "n_a", "n_b"]].assign(same=same)[same >= _least_agreement(percent)]
 
-    return materialize(both.select("a", "b", "sketch_a", "sketch_b").mapInPandas(compare, "a long, b long"), "pairs")
+    found = both.mapInPandas(compare, "a long, b long, n_a long, n_b long, same long")
+    best = found.groupBy("b").agg(F.max_by(F.struct("a", "n_a", "n_b"), F.struct("same", -F.col("a"))).alias("best"))
+    return materialize(best.select("b", "best.*"), "pairs")
 
 
 def _common(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -155,10 +203,10 @@ def _common(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.n
 def _links_across(bands: DataFrame, reps: DataFrame, components: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between documents that share a band but no component yet, as (document, root) pairs.
 
-    A bucket is cut into slices of about SLICE shingles; every pair of slices is a piece of work, and
-    small pieces are bundled.  Sketches first tell which documents of a piece can have a partner in
-    another component; only these are compared by their full sets.  Only what connects a piece leaves
-    it, so that a group of similar documents never becomes a list of its pairs.
+    First sketches alone tell which documents may have a partner in another component.  A bucket is cut into
+    slices of about SLICE shingles for this, and every pair of slices is a piece of work; only what
+    connects a piece leaves it.  Documents connected in this way form groups, whatever bands they share,
+    and are then compared by their full sets, each of which travels once unless its group is larger than a slice.
     """
     known = bands.join(components.withColumnRenamed("id", "rep"), "rep", "left").join(
         reps.select(F.col("doc_id").alias("rep"), "n_shingles"), "rep").select(
@@ -167,21 +215,13 @@ def _links_across(bands: DataFrame, reps: DataFrame, components: DataFrame, docs
         known.groupBy("bucket").agg(
             F.min("component_id").alias("least"), F.max("component_id").alias("most"), F.sum(F.col("n_shingles") + ROW_COST).alias("n"))
         .where("least < most").select("bucket", F.ceil(F.col("n") / SLICE).cast("int").alias("slices")), "open")
-    rows = known.join(open_buckets, "bucket").withColumn("own", F.pmod(F.xxhash64("rep"), F.col("slices")).cast("int"))
-    work = materialize(rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).select(
-        "bucket", "rep", "n_shingles", "component_id", "own",
-        F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")), "candidates")
-
-    def bundled(rows: DataFrame) -> GroupedData:
-        bundles = 1 + (work.agg(F.sum(F.col("n_shingles") + ROW_COST)).first()[0] or 0) // BUNDLE
-        return rows.groupBy(F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(bundles)).alias("bundle"))
-
-    columns = work.columns
+    work = materialize(_in_slices(known.join(open_buckets, "bucket"), "rep"), "candidates")
+    bundles = 1 + (work.agg(F.sum(F.col("n_shingles") + ROW_COST)).first()[0] or 0) // BUNDLE
 
     def sift(part: pd.DataFrame) -> pd.DataFrame:
-        found = [part.iloc[:0]]
+        found = [np.zeros((0, 2), np.int64)]
         for _, rows in part.groupby(["bucket", "low", "high"], sort=False):
-            component, own, n = (rows[c].to_numpy() for c in ("component_id", "own", "n_shingles"))
+            ids, component, own, n = (rows[c].to_numpy() for c in ("rep", "component_id", "own", "n_shingles"))
             left, right = np.flatnonzero(own == rows["low"]), np.flatnonzero(own == rows["high"])
             if not len(left) or not len(right) or (component == component[0]).all():
                 continue
@@ -189,31 +229,46 @@ def _links_across(bands: DataFrame, reps: DataFrame, components: DataFrame, docs
             near = sketch_agreement(sketches[left], sketches[right]) >= _least_agreement(percent)
             near &= component[left][:, None] != component[right]
             near &= 100 * np.minimum(n[left][:, None], n[right]) >= percent * np.maximum(n[left][:, None], n[right])
-            found.append(rows.iloc[np.union1d(left[near.any(axis=1)], right[near.any(axis=0)])])
-        return pd.concat(found)[columns]
-
-    sketches = reps.select(F.col("doc_id").alias("rep"), "sketch")
-    work = materialize(bundled(work.join(sketches, "rep")).applyInPandas(sift, work.schema), "likely")
-    sets = _sets_of(work.select(F.col("rep").alias("doc_id")), docs, size).withColumnRenamed("id", "rep")
-
-    def compare(part: pd.DataFrame) -> pd.DataFrame:
-        found = [np.zeros((0, 2), np.int64)]
-        for (_, low, high), rows in part.groupby(["bucket", "low", "high"], sort=False):
-            ids, component, own = (rows[c].to_numpy() for c in ("rep", "component_id", "own"))
-            left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
-            if not len(left) or not len(right) or (component == component[0]).all():
-                continue
-            items = [np.frombuffer(i, np.uint64) for i in rows["items"]]
-            common, n = _common(items, left, right), np.array([len(i) for i in items])
-            near = 100 * common >= percent * (n[left][:, None] + n[right] - common)
-            near &= component[left][:, None] != component[right]
-            left, right, near = left[near.any(axis=1)], right[near.any(axis=0)], near[near.any(axis=1)][:, near.any(axis=0)]
-            if len(left):
-                roots = local_roots(near, ids[left], ids[right])
-                found += [np.stack([ids[side], root], axis=1) for side, root in zip((left, right), roots)]
+            found += _connections(near, ids[left], ids[right])
         return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
 
-    return bundled(work.join(sets, "rep")).applyInPandas(compare, "a long, b long")
+    sketches = reps.select(F.col("doc_id").alias("rep"), "sketch")
+    bundle = F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(bundles)).alias("bundle")
+    likely = work.join(sketches, "rep").groupBy(bundle).applyInPandas(sift, "a long, b long")
+    groups = connected_components(materialize(likely, "likely")).toDF("rep", "likely_group")
+    members = materialize(known.select("rep", "n_shingles", "component_id").distinct().join(groups, "rep"), "members")
+    sizes = materialize(members.groupBy("likely_group").agg(
+        F.ceil(F.sum(F.col("n_shingles") + ROW_COST) / SLICE).cast("int").alias("slices")), "sizes")
+    places = _in_slices(members.join(sizes, "likely_group"), "rep").select(
+        F.concat_ws(" ", "likely_group", "low", "high").alias("piece"), F.col("rep").alias("doc_id"), "n_shingles", "component_id", "own", "low", "high")
+
+    def compare(rows: pd.DataFrame, sets: list[np.ndarray]) -> list[np.ndarray]:
+        ids, component, own = (rows[c].to_numpy() for c in ("doc_id", "component_id", "own"))
+        left, right = np.flatnonzero(own == rows["low"]), np.flatnonzero(own == rows["high"])
+        if not len(left) or not len(right) or (component == component[0]).all():
+            return []
+        common, n = _common(sets, left, right), np.array([len(s) for s in sets])
+        near = 100 * common >= percent * (n[left][:, None] + n[right] - common)
+        near &= component[left][:, None] != component[right]
+        return _connections(near, ids[left], ids[right])
+
+    return _compared(places, docs, size, compare)
+
+
+def _in_slices(rows: DataFrame, key: str) -> DataFrame:
+    """Every row once for each pair (low, high) of its group's ``slices`` that its own slice is part of."""
+    own = rows.withColumn("own", F.pmod(F.xxhash64(key), F.col("slices")).cast("int"))
+    both = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    return both.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other", "slices")
+
+
+def _connections(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
+    """Every id with a link in the matrix, beside the smallest one that it is connected to."""
+    rows, columns = near.any(axis=1), near.any(axis=0)
+    if not rows.any():
+        return []
+    roots = local_roots(near[rows][:, columns], left[rows], right[columns])
+    return [np.stack([ids, root], axis=1) for ids, root in zip((left[rows], right[columns]), roots)]
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85) -> DataFrame:
@@ -221,9 +276,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85)
 
     Returns one row per distinct doc_id: n_shingles, component_id (the smallest doc_id reachable over
     links with 100 * intersection >= percent * union) and kept (doc_id = component_id).  Documents with
-    the same set are one class from the start.  The others are compared to the first document of each
-    of their bands, then to all documents of a band that are still in another component, so that large
-    groups of copies do not become pairs.  Texts without words link with nothing; rows with a null
+    the same set are one class from the start.  Each other one is compared to the likeliest among the first
+    documents of its bands, then to all documents of a band that are still in another component, so that
+    large groups of copies do not become pairs.  Texts without words link with nothing; rows with a null
     doc_id are left out; of rows that repeat a doc_id, the longest set counts.
     """
     signed = materialize(_signatures(docs, shingle_words), "signatures")
@@ -242,7 +297,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85)
     first = materialize(first, "first")
     bands = materialize(bands.join(first, "bucket"), "bands")
 
-    pairs = _likely(bands.where("rep > a").select("a", F.col("rep").alias("b")).distinct(), reps, percent)
+    pairs = _likeliest(bands.where("rep > a").select("a", F.col("rep").alias("b")).distinct(), reps, percent)
     links = materialize(_verified(pairs, docs, shingle_words, percent), "links")
     across = _links_across(bands.select("bucket", "rep"), reps, connected_components(links), docs, shingle_words, percent)
     links = links.unionByName(across)

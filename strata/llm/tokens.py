@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 BLOCK_IDS = 1_000_000
-PAIRS_A_ROUND = 2048
+PAIRS_A_ROUND = 6000
 LEAST_COUNT = 4  # a rule takes the space of three symbols
 CACHED_UNITS = 400_000
 END_ID = 0
@@ -104,8 +104,7 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray,
     rules, lengths = [np.zeros((0, 2), np.uint32)], np.zeros(0, np.uint32)
     while len(sequence) > 1:
         codes = sequence[:-1].astype(np.uint64) << np.uint64(32) | sequence[1:]
-        places, equal = np.arange(len(codes)), sequence[:-1] == sequence[1:]
-        apart = ~equal | ((places - np.maximum.accumulate(np.where(equal, -1, places))) % 2 == 1)
+        apart = _every_second(sequence[:-1] == sequence[1:])
         pairs, counts = np.unique(codes[apart], return_counts=True)
         frequent = np.flatnonzero(counts >= LEAST_COUNT)
         frequent = frequent[np.argsort(-counts[frequent], kind="stable")][: 2 * PAIRS_A_ROUND]
@@ -137,6 +136,16 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray,
     return np.concatenate(rules), lengths, sequence
 
 
+def _every_second(equal: np.ndarray) -> np.ndarray:
+    """All places, but of each run of true ones only the first, third and so on."""
+    places = np.flatnonzero(equal)
+    begins = np.concatenate([[True], np.diff(places) > 1])[: len(places)]
+    run = places[begins][np.cumsum(begins) - 1]
+    chosen = np.ones(len(equal), bool)
+    chosen[places[(places - run) % 2 == 1]] = False
+    return chosen
+
+
 def symbol_lengths(symbols: np.ndarray, first_rule: int, lengths: np.ndarray) -> np.ndarray:
     """How many ids each symbol stands for."""
     return np.concatenate([[1], lengths]).astype(np.int64)[np.maximum(symbols.astype(np.int64) - first_rule + 1, 0)]
