@@ -130,7 +130,8 @@ def _compared(places: DataFrame, docs: DataFrame, size: int, compare) -> DataFra
         return pd.Series([s.tobytes() for s in shingle_sets(texts, size)], dtype=object)
 
     wanted = docs.where(_may_hold(places, F.col("doc_id"))).select("doc_id", F.col("text").cast("binary").alias("text"))
-    texts = wanted.join(materialize(by_document, "needed"), "doc_id")
+    # Written, so that the filter and the sets never need two Python workers in one task.
+    texts = materialize(wanted, "wanted").join(materialize(by_document, "needed"), "doc_id")
     sets = texts.select("doc_id", "places", as_set("text").alias("items")).select("doc_id", "items", F.inline("places"))
 
     def each(part: pd.DataFrame) -> pd.DataFrame:
