@@ -1,13 +1,15 @@
 """Language-model scoring: a log-bilinear model trained by noise-contrastive estimation.
 
-The corpus is first written as blocks of dictionary-encoded texts, so that every later step works on
-integers: word counts are joined to each block's dictionary once, not to every occurrence.
+The corpus is first written as blocks of dictionary-encoded texts, so that word counts are joined to each
+block's dictionary once, not to every occurrence.  Every task then learns from all training texts of its
+partition, and the tasks' vectors are averaged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,6 +23,9 @@ from strata.session import materialize
 BLOCK_TOKENS = 3_000_000
 END = np.uint64(1)  # stands for the end of a text among the word hashes
 CLASSES = 64
+WIDTH = 24
+LEARN_TOKENS = 500_000
+MERGED = 16  # models that one task adds up
 CODES = "kind int, block long, doc_id long, training boolean, codes binary, word long, code int, class int, n long"
 
 
@@ -59,111 +64,186 @@ def _blocks(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 class LogBilinearModel:
     """Log-probabilities of a symbol after two others, from the sum of two context vectors.
 
-    Symbols are the most frequent words, and a class for all other words by their last byte.
+    Symbols are the frequent ``words`` (sorted hashes), and a class for all other words by their last byte.
+    They lie in groups of about the square root of their number; a group and its member are each normalised.
+    ``rows`` holds, for each symbol as nearer context, as farther context and as target, and for each group
+    as target, a vector, a bias and the mean squared gradients so far.
     """
 
     words: np.ndarray
-    contexts: np.ndarray
-    targets: np.ndarray
-    bias: np.ndarray
+    shares: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def untrained(cls, words: np.ndarray, counts: np.ndarray) -> LogBilinearModel:
+        """A model that gives every symbol its smoothed share of the ``counts``, whatever comes before."""
+        shares = (counts + 0.5) / (counts + 0.5).sum()
+        model = cls(words, shares, np.zeros((0, 0), np.float32))
+        groups = model.group_shares()
+        model.rows = np.random.default_rng(13).normal(0, 0.05, (3 * len(shares) + len(groups), WIDTH + 2)).astype(np.float32)
+        model.rows[:, WIDTH] = np.log(np.concatenate([np.ones(2 * len(shares)), shares, groups]))
+        model.rows[:, WIDTH + 1] = 1e-6
+        return model
+
+    @property
+    def group_size(self) -> int:
+        return int(np.ceil(np.sqrt(len(self.shares))))
+
+    def group_shares(self) -> np.ndarray:
+        return np.add.reduceat(self.shares, np.arange(0, len(self.shares), self.group_size))
 
     def symbols(self, words: np.ndarray, classes: np.ndarray) -> np.ndarray:
         if not len(self.words):
-            return classes.astype(np.int64)
-        order = np.argsort(self.words)
-        at = np.minimum(np.searchsorted(self.words, words, sorter=order), len(order) - 1)
-        return np.where(self.words[order[at]] == words, order[at], len(self.words) + classes.astype(np.int64))
-
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Scores of every target after each symbol in both places, and the log-normaliser of every context."""
-        near, far = self.contexts[0] @ self.targets.T + self.bias, self.contexts[1] @ self.targets.T
-        near_top, far_top = near.max(axis=1, keepdims=True), far.max(axis=1, keepdims=True)
-        total = np.exp(near - near_top) @ np.exp(far - far_top).T
-        return near, far, np.log(np.maximum(total, 1e-30)) + near_top + far_top.T
-
-    def log_probabilities(self, symbols: np.ndarray, tables: tuple) -> np.ndarray:
-        """Natural log-probability of each symbol of a text that follows the end of another."""
-        near, far, normaliser = tables
-        end = self.symbols(np.array([END]).view(np.int64), np.zeros(1, np.int64))[0]
-        before = np.concatenate([[end, end], symbols])
-        one, two = before[1:-1], before[:-2]
-        return near[one, symbols] + far[two, symbols] - normaliser[one, two]
-
-
-def fit_log_bilinear(
-    texts: list[np.ndarray], words: np.ndarray, width: int = 24, epochs: int = 3, noise: int = 64, rate: float = 0.1
-) -> LogBilinearModel:
-    """Noise-contrastive estimation over segments of symbols; each batch shares its noise symbols."""
-    size = len(words) + CLASSES
-    random = np.random.default_rng(13)
-    counts = np.bincount(np.concatenate([np.zeros(0, np.int64), *texts]), minlength=size) + 0.5
-    unigram = counts / counts.sum()
-    contexts = random.normal(0, 0.05, (2, size, width)).astype(np.float32)
-    targets = random.normal(0, 0.05, (size, width)).astype(np.float32)
-    model = LogBilinearModel(words, contexts, targets, np.log(unigram).astype(np.float32))
-    triples = [np.stack([t[1:-1], t[:-2], t[2:]], axis=1) for t in texts if len(t) > 2]
-    if not triples:
-        return model
-    triples = np.concatenate(triples)
-    squares = [np.full(x.shape, 1e-6, np.float32) for x in (contexts[0], contexts[1], targets, model.bias)]
-    log_noise = np.log(noise * unigram).astype(np.float32)
-
-    def move(values: np.ndarray, k: int, rows: np.ndarray, gradient: np.ndarray) -> None:
-        at, where = np.unique(rows, return_inverse=True)
-        total = np.zeros((len(at), *gradient.shape[1:]), np.float32)
-        np.add.at(total, where, gradient)
-        squares[k][at] += total**2
-        values[at] -= rate * total / np.sqrt(squares[k][at])
-
-    for _ in range(epochs):
-        for rows in np.array_split(random.permutation(len(triples)), len(triples) // 1024 + 1):
-            one, two, target = triples[rows].T
-            drawn = random.choice(size, noise, p=unigram)
-            context = contexts[0][one] + contexts[1][two]
-            true = (context * targets[target]).sum(axis=1) + model.bias[target] - log_noise[target]
-            false = context @ targets[drawn].T + model.bias[drawn] - log_noise[drawn]
-            pull = -1 / (1 + np.exp(np.clip(true, -30, 30)))
-            push = 1 / (1 + np.exp(-np.clip(false, -30, 30)))
-            back = pull[:, None] * targets[target] + push @ targets[drawn]
-            move(targets, 2, np.concatenate([target, drawn]), np.concatenate([pull[:, None] * context, push.T @ context]))
-            move(model.bias, 3, np.concatenate([target, drawn]), np.concatenate([pull, push.sum(axis=0)]))
-            move(contexts[0], 0, one, back)
-            move(contexts[1], 1, two, back)
-    return model
+            return classes.astype(np.int32)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, at, len(self.words) + classes.astype(np.int64)).astype(np.int32)
+
+    def before(self, symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols one and two places before each; a text follows the end of another."""
+        end = self.symbols(np.array([END]).view(np.int64), np.zeros(1, np.int64))
+        near = np.concatenate([end, symbols[:-1]])
+        near[starts] = end
+        far = np.concatenate([end, near[:-1]])
+        far[starts] = end
+        return near, far
+
+    def context(self, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+        """Context vectors with a last entry of 1, which meets the bias of a target."""
+        vectors = self.rows[near, : WIDTH + 1] + self.rows[len(self.shares) + far, : WIDTH + 1]
+        vectors[:, WIDTH] = 1
+        return vectors
+
+    def log_probabilities(self, symbols: np.ndarray, starts: np.ndarray, batch: int = 1 << 14) -> np.ndarray:
+        """Natural log-probability of each symbol of texts that begin at ``starts``."""
+        near, far = self.before(symbols, starts)
+        size, found = self.group_size, np.zeros(len(symbols), np.float32)
+        targets, groups = np.split(self.rows[2 * len(self.shares) :, : WIDTH + 1], [len(self.shares)])
+
+        def normalised(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+            top = scores.max(axis=1)
+            picked = scores[np.arange(len(scores)), chosen] - top
+            scores -= top[:, None]
+            return picked - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+        order = np.argsort(symbols, kind="stable")  # brings the members of a group together
+        for at in range(0, len(order), batch):
+            places = order[at : at + batch]
+            context, group = self.context(near[places], far[places]), symbols[places] // size
+            found[places] = normalised(context @ groups.T, group)
+            for low, high in pairwise([0, *(np.flatnonzero(np.diff(group)) + 1), len(group)]):
+                first = group[low] * size
+                members = context[low:high] @ targets[first : first + size].T
+                found[places[low:high]] += normalised(members, symbols[places[low:high]] - first)
+        return found
+
+    def learn(
+        self, symbols: np.ndarray, starts: np.ndarray, random: np.random.Generator, batch: int = 512, noise: int = 64,
+        rate: float = 0.1,
+    ) -> np.ndarray:
+        """One pass of noise-contrastive estimation; returns how often each row was changed.
+
+        Symbols and groups are told from noise symbols and groups, which a batch shares.
+        """
+        near, far = self.before(symbols, starts)
+        size, changed = len(self.shares), np.zeros(len(self.rows), np.float32)
+        levels = [(2 * size, self.shares, 1), (3 * size, self.group_shares(), self.group_size)]
+        levels = [(first, np.cumsum(p), np.log(noise * p).astype(np.float32), step) for first, p, step in levels]
+        for places in np.array_split(random.permutation(len(symbols)), len(symbols) // batch + 1):
+            context = self.context(near[places], far[places])
+            back, ids, gradients = np.zeros_like(context), [], []
+            for first, cumulative, log_noise, step in levels:
+                target = symbols[places] // step
+                drawn = np.minimum(np.searchsorted(cumulative, (np.arange(noise) + random.random()) / noise), len(cumulative) - 1)
+                wanted, other = self.rows[first + target, : WIDTH + 1], self.rows[first + drawn, : WIDTH + 1]
+                true = np.einsum("ij,ij->i", context, wanted) - log_noise[target]
+                false = context @ other.T - log_noise[drawn]
+                pull = -1 / (1 + np.exp(np.clip(true, -30, 30)))
+                push = 1 / (1 + np.exp(-np.clip(false, -30, 30)))
+                back += pull[:, None] * wanted + push @ other
+                ids += [first + target, first + drawn]
+                gradients += [pull[:, None] * context, push.T @ context]
+            back[:, WIDTH] = 0
+            ids, gradients = np.concatenate([near[places], size + far[places], *ids]), np.concatenate([back, back, *gradients])
+            order = np.argsort(ids, kind="stable")
+            rows, firsts = np.unique(ids[order], return_index=True)
+            total = np.add.reduceat(gradients[order], firsts)
+            self.rows[rows, WIDTH + 1] += (total**2).mean(axis=1)
+            self.rows[rows, : WIDTH + 1] -= rate * total / np.sqrt(self.rows[rows, WIDTH + 1])[:, None]
+            changed[rows] += 1
+        return changed
 
 
-def _segments(docs: DataFrame, words: np.ndarray, share: float, length: int) -> list[np.ndarray]:
-    """Runs of ``length`` words from a random share of all runs, as symbols."""
-    empty = LogBilinearModel(words, *[np.zeros(0)] * 3)
-    texts_share = min(1.0, 8 * share)
+def _added(models: DataFrame) -> np.ndarray | None:
+    """The sum of arrays in a column ``rows``; tasks add up a few each until a few are left."""
 
-    def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = None
         for part in parts:
-            found = []
-            for hashes, lasts in word_hashes(part["text"]):
-                hashes, lasts = np.append(hashes, END), np.append(lasts, np.uint8(0))
-                random = np.random.default_rng(int(hashes.sum(dtype=np.uint64)))
-                for k in np.flatnonzero(random.random(-(-len(hashes) // length)) < share / texts_share):
-                    piece = slice(k * length, (k + 1) * length)
-                    found.append(empty.symbols(hashes[piece].view(np.int64), lasts[piece] % CLASSES).astype(np.int32).tobytes())
-            yield pd.DataFrame({"symbols": found}, dtype=object)
-
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < texts_share * (1 << 30)).select("text")
-    rows = chosen.mapInPandas(cut, "symbols binary").toPandas()["symbols"]
-    return [np.frombuffer(r, np.int32).astype(np.int64) for r in sorted(map(bytes, rows))]
-
-
-def score_texts(
-    docs: DataFrame, training: Column, frequent_words: int = 700, sample_tokens: int = 1_000_000
-) -> DataFrame:
+            for row in part["rows"]:
+                row = np.frombuffer(row, np.float32)
+                total = row if total is None else total + row
+        if total is not None:
+            yield pd.DataFrame({"rows": [total.tobytes()]})
+
+    models = materialize(models, "models")
+    while (n := models.count()) > MERGED:
+        models = materialize(models.repartition(-(-n // MERGED)).mapInPandas(add, "rows binary"), "models")
+    found = [np.frombuffer(r["rows"], np.float32) for r in models.toLocalIterator()]
+    return np.sum(found, axis=0) if found else None
+
+
+def fit_log_bilinear(texts: DataFrame, model: LogBilinearModel) -> LogBilinearModel:
+    """Learn from every row of ``texts`` once, starting from ``model``: an eighth first, then the rest.
+
+    Each task learns from its own partition; the first round gives all tasks of the second a common start.  A row of the new model is the mean over the tasks, weighted
+    by how often each changed it, so words of few texts aren't held back by tasks that never saw them.
+    """
+    eighth = F.pmod(F.xxhash64("text"), F.lit(8))
+    for number, chosen in enumerate((texts.where(eighth == 0), texts.where(eighth != 0))):
+        start = model
+
+        def learn(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            model = LogBilinearModel(start.words, start.shares, start.rows.copy())
+            changed, waiting, size = np.zeros(len(model.rows), np.float32), [], 0
+            random = np.random.default_rng([number, TaskContext.get().partitionId()])
+
+            def flush() -> np.ndarray:
+                starts = np.cumsum([0, *map(len, waiting[:-1])])
+                return model.learn(np.concatenate(waiting), starts, random)
+
+            for part in parts:
+                for hashes, lasts in word_hashes(part["text"]):
+                    words, classes = np.append(hashes, END).view(np.int64), np.append(lasts, np.uint8(0)) % CLASSES
+                    waiting.append(model.symbols(words, classes))
+                    size += len(words)
+                    if size >= LEARN_TOKENS:
+                        changed += flush()
+                        waiting, size = [], 0
+            if waiting:
+                changed += flush()
+            if changed.any():
+                yield pd.DataFrame({"rows": [np.column_stack([model.rows * changed[:, None], changed]).tobytes()]})
+
+        total = _added(chosen.select("text").mapInPandas(learn, "rows binary"))
+        if total is None:
+            continue
+        total = total.reshape(len(start.rows), -1)
+        weight = total[:, -1:]
+        model = LogBilinearModel(
+            start.words, start.shares, np.where(weight > 0, total[:, :-1] / np.maximum(weight, 1), start.rows))
+    return model
+
+
+def score_texts(docs: DataFrame, training: Column, vocabulary: int = 100) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text) by a model of the rows where ``training`` holds.
 
     Returns doc_id, training, n_tokens (words and one end), n_known (tokens seen in training),
     train_tokens, base_score (smoothed unigram model) and score (log-bilinear model), both as log10
-    probabilities of the text.  Counts cover every training text; the vectors are fitted on about
-    ``sample_tokens`` tokens in runs of 256, drawn at random.  A word outside the frequent ones has the
-    probability of its class times its smoothed share of the class.  A null text is an empty one; rows
-    with a null doc_id are scored with the rest.
+    probabilities of the text.  Counts and vectors are learned from every training text.  The most frequent
+    words have vectors of their own: ``vocabulary`` times the fourth root of the training tokens, which is
+    10,000 words for 100 million tokens and 200,000 (60 MB) for 16 trillion, so the model always fits a task.
+    Another word has the probability of its class times its smoothed share of the class.  A null text is an
+    empty one; rows with a null doc_id are scored with the rest, and rows that share one each get a score.
     """
     texts = docs.select(
         "doc_id", F.coalesce(training, F.lit(False)).alias("training"), F.col("text").cast("binary").alias("text"))
@@ -172,17 +252,19 @@ def score_texts(
     counts = materialize(
         listed.groupBy("word").agg(F.sum("n").alias("c"), F.first("class").alias("class")).where("c > 0"), "counts")
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    frequent = counts.orderBy(F.desc("c"), "word").limit(frequent_words).select("word", "c", "class").toPandas()
-    words = frequent["word"].to_numpy(np.int64)
+    frequent = counts.orderBy(F.desc("c"), "word").limit(int(vocabulary * total**0.25)).select("word", "c", "class").toPandas()
+    frequent = frequent.sort_values("word")
+    n_frequent = len(frequent)
 
-    share = min(1.0, sample_tokens / max(1, total))
-    model = fit_log_bilinear(_segments(texts.where("training"), words, share, 256), words)
-    tables = model.tables()
-    rest = np.ones(CLASSES)  # smoothed size of each class of other words
+    rest = np.zeros(CLASSES)  # tokens of other words in each class, then with one more for each such word
     by_class = counts.groupBy("class").agg(F.sum("c").alias("c"), F.count("*").alias("n")).toPandas()
-    rest[by_class["class"]] += by_class["c"] + by_class["n"]
-    np.subtract.at(rest, frequent["class"].to_numpy(np.int64), frequent["c"].to_numpy(np.int64) + 1)
-    n_frequent = len(words)
+    rest[by_class["class"]] += by_class["c"]
+    np.subtract.at(rest, frequent["class"].to_numpy(np.int64), frequent["c"].to_numpy(np.int64))
+    seen = np.concatenate([frequent["c"].to_numpy(np.int64), rest])
+    rest[by_class["class"]] += by_class["n"]
+    np.subtract.at(rest, frequent["class"].to_numpy(np.int64), 1)
+    rest += 1
+    model = fit_log_bilinear(texts.where("training"), LogBilinearModel.untrained(frequent["word"].to_numpy(np.int64), seen))
 
     def score(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         found = found.sort_values("code")
@@ -190,13 +272,14 @@ def score_texts(
         symbols = model.symbols(found["word"].to_numpy(np.int64), classes)
         base = np.log10((c + 1) / (total + distinct + 1))
         own = np.where(symbols < n_frequent, 0, np.log10((c + 1) / rest[classes]))
-        rows = []
-        for doc_id, training, codes in zip(texts["doc_id"], texts["training"], texts["codes"]):
-            codes = np.frombuffer(codes, np.int32)
-            modelled = model.log_probabilities(symbols[codes], tables).sum(dtype=float) / np.log(10)
-            rows.append((doc_id, training, len(codes), int((c[codes] > 0).sum()), total,
-                         float(base[codes].sum()), float(modelled + own[codes].sum())))
-        return pd.DataFrame(rows, columns=["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        lengths = texts["codes"].map(len).to_numpy(np.int64) // 4
+        starts = np.cumsum(lengths) - lengths
+        codes = np.frombuffer(b"".join(texts["codes"]), np.int32)
+        modelled = model.log_probabilities(symbols[codes], starts) / np.log(10) + own[codes]
+        return pd.DataFrame({
+            "doc_id": texts["doc_id"], "training": texts["training"], "n_tokens": lengths,
+            "n_known": np.add.reduceat((c > 0)[codes].astype(np.int64), starts), "train_tokens": total,
+            "base_score": np.add.reduceat(base[codes], starts), "score": np.add.reduceat(modelled, starts)})
 
     known = listed.join(counts.select("word", "c"), "word", "left").select(
         F.col("block").alias("owner"), "word", "code", "class", F.coalesce("c", F.lit(0)).alias("c"))

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from strata.llm.benchmarks import benchmark_indexes, leaks_column
 from strata.llm.language import train_language_model
 from strata.llm.licences import RULES, licences_in
-from strata.llm.lm import score_texts
+from strata.llm.lm import CLASSES, WIDTH, LogBilinearModel, score_texts
 from strata.llm.minhash import near_duplicates
 from strata.llm.pieces import decode_column, encode_documents, load_piece_model
 from strata.llm.quality import train_quality_model
@@ -111,7 +111,7 @@ def test_quality_of_odd_texts_and_without_labels(spark):
 def test_language_model_counts_and_normalisation(spark):
     rows = sentences(3, 40) + ODD
     docs = texts(spark, rows)
-    found = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") % 7 != 2, frequent_words=50).collect()}
+    found = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") % 7 != 2, vocabulary=10).collect()}
     counts, total = {}, 0
     words = [[*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for t in rows]
     for k, text in enumerate(words):
@@ -125,6 +125,39 @@ def test_language_model_counts_and_normalisation(spark):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_language_model_equals_a_plain_softmax_over_groups_and_members():
+    random = np.random.default_rng(1)
+    words = np.sort(random.integers(-2**62, 2**62, 9)).astype(np.int64)
+    model = LogBilinearModel.untrained(words, random.integers(0, 50, len(words) + CLASSES))
+    n, size = len(words) + CLASSES, model.group_size
+    untrained = model.log_probabilities(np.arange(n, dtype=np.int32), np.arange(n))
+    assert np.exp(untrained) == pytest.approx(model.shares, rel=0.5)
+    symbols = random.integers(0, n, 3000).astype(np.int32)
+    changed = model.learn(symbols, np.arange(0, 3000, 10), random)
+    end = len(words)  # the end of a text is no frequent word here, so it is the first class
+    assert changed[end] and changed[n + end]  # learned as what comes before a text
+
+    def plain(far, near, symbol):
+        context = model.rows[near, :WIDTH] + model.rows[n + far, :WIDTH]
+        scores = [float(context @ row[:WIDTH] + row[WIDTH]) for row in model.rows[2 * n :]]
+        first = symbol // size * size
+        members, groups = scores[:n][first : first + size], scores[n:]
+        return sum(np.log(np.exp(s[k]) / np.exp(s).sum()) for s, k in ((members, symbol - first), (groups, symbol // size)))
+
+    text = [end, end, *symbols[:40]]
+    wanted = [plain(*text[k : k + 3]) for k in range(40)]
+    for batch in (7, 1000):
+        assert model.log_probabilities(symbols[:40], np.zeros(1, int), batch) == pytest.approx(wanted, abs=1e-4)
+    assert sum(np.exp(plain(3, 5, s)) for s in range(n)) == pytest.approx(1)
+
+
+def test_language_model_learns_word_order(spark):
+    rows = [" ".join(f"w{(k + i) % 40}" for i in range(200)) for k in range(120)]
+    docs = texts(spark, rows).repartition(20)  # more tasks than are added up at once
+    held_out = score_texts(docs, F.col("doc_id") % 6 != 0).where("NOT training").agg(F.sum("score"), F.sum("base_score")).first()
+    assert held_out[0] > 0.8 * held_out[1]
+
+
 def test_pieces_round_trip(spark):
     model = load_piece_model()
     rows = ODD + sentences(4, 3) + ["word" * 300 + "\U0001f600" * 40]
