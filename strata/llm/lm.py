@@ -60,6 +60,14 @@ def _blocks(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from flush()
 
 
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(-x)), in the memory of ``x``."""
+    np.negative(x, out=x)
+    np.exp(np.minimum(x, 80, out=x), out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
+
+
 @dataclass
 class LogBilinearModel:
     """Log-probabilities of a symbol after two others, from the sum of two context vectors.
@@ -109,7 +117,7 @@ class LogBilinearModel:
 
     def context(self, near: np.ndarray, far: np.ndarray) -> np.ndarray:
         """Context vectors with a last entry of 1, which meets the bias of a target."""
-        vectors = self.rows[near, : WIDTH + 1] + self.rows[len(self.shares) + far, : WIDTH + 1]
+        vectors = (self.rows.take(near, 0) + self.rows.take(len(self.shares) + far, 0))[:, : WIDTH + 1]
         vectors[:, WIDTH] = 1
         return vectors
 
@@ -154,11 +162,10 @@ class LogBilinearModel:
             for first, cumulative, log_noise, step in levels:
                 target = symbols[places] // step
                 drawn = np.minimum(np.searchsorted(cumulative, (np.arange(noise) + random.random()) / noise), len(cumulative) - 1)
-                wanted, other = self.rows[first + target, : WIDTH + 1], self.rows[first + drawn, : WIDTH + 1]
-                true = np.einsum("ij,ij->i", context, wanted) - log_noise[target]
-                false = context @ other.T - log_noise[drawn]
-                pull = -1 / (1 + np.exp(np.clip(true, -30, 30)))
-                push = 1 / (1 + np.exp(-np.clip(false, -30, 30)))
+                wanted, other = (self.rows.take(first + x, 0)[:, : WIDTH + 1] for x in (target, drawn))
+                pull = -_sigmoid(log_noise[target] - np.einsum("ij,ij->i", context, wanted))
+                push = context @ other.T
+                push = _sigmoid(np.subtract(push, log_noise[drawn], out=push))
                 back += pull[:, None] * wanted + push @ other
                 ids += [first + target, first + drawn]
                 gradients += [pull[:, None] * context, push.T @ context]
@@ -166,9 +173,11 @@ class LogBilinearModel:
             ids, gradients = np.concatenate([near[places], size + far[places], *ids]), np.concatenate([back, back, *gradients])
             order = np.argsort(ids, kind="stable")
             rows, firsts = np.unique(ids[order], return_index=True)
-            total = np.add.reduceat(gradients[order], firsts)
-            self.rows[rows, WIDTH + 1] += (total**2).mean(axis=1)
-            self.rows[rows, : WIDTH + 1] -= rate * total / np.sqrt(self.rows[rows, WIDTH + 1])[:, None]
+            total = np.add.reduceat(gradients.take(order, 0), firsts)
+            moved = self.rows.take(rows, 0)
+            moved[:, WIDTH + 1] += np.einsum("ij,ij->i", total, total) / (WIDTH + 1)
+            moved[:, : WIDTH + 1] -= total * (rate / np.sqrt(moved[:, WIDTH + 1:]))
+            self.rows[rows] = moved
             changed[rows] += 1
         return changed
 
@@ -187,7 +196,7 @@ def _added(models: DataFrame) -> np.ndarray | None:
 
     models = materialize(models, "models")
     while (n := models.count()) > MERGED:
-        models = materialize(models.repartition(-(-n // MERGED)).mapInPandas(add, "rows binary"), "models")
+        models = materialize(models.coalesce(-(-n // MERGED)).mapInPandas(add, "rows binary"), "models")
     found = [np.frombuffer(r["rows"], np.float32) for r in models.toLocalIterator()]
     return np.sum(found, axis=0) if found else None
 
