@@ -26,13 +26,16 @@ def _value_at(values: str, pos: Column) -> Column:
     return F.when(pos > 0, F.try_element_at(F.col(values), pos))
 
 
-def annotate(rows: DataFrame, measure_keys: dict[str, str], strict: bool = True, aggregates=AGGREGATE_NAMES) -> DataFrame:
+def annotate(
+    rows: DataFrame, measure_keys: dict[str, str], strict: bool = True, aggregates=AGGREGATE_NAMES, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Every bronze record with its raw texts, parsed values and the reason it would be dropped.
 
     ``rows`` has dataset_name, snapshot_id, source_file, line_no and record.  ``measure_keys`` maps a
     dataset name to its measure column, lower-cased.  Output columns: dataset_name, snapshot_id,
     source_file, line_no, has_keys, year_text, measure_text, country, year, value,
-    is_aggregate_region, reason ('year', 'measure' or null for a kept row).
+    is_aggregate_region, reason ('year', 'measure' or null for a kept row), and before these the columns of
+    ``rows`` that ``keep`` names.
 
     ``strict`` fails the job on a fractional year or on a record lacking the entity, year or measure
     key, naming the dataset; otherwise such a year is null and such a record is dropped with reason
@@ -40,6 +43,7 @@ def annotate(rows: DataFrame, measure_keys: dict[str, str], strict: bool = True,
     """
     mk = F.try_element_at(lookup_map(measure_keys), F.col("dataset_name"))
     base = rows.select(
+        *keep,
         "dataset_name",
         "snapshot_id",
         "source_file",
@@ -52,6 +56,7 @@ def annotate(rows: DataFrame, measure_keys: dict[str, str], strict: bool = True,
     py = F.array_position("_keys", F.lit("year")).cast("int")
     pm = F.coalesce(F.array_position("_keys", F.col("_measure_key")).cast("int"), F.lit(0))
     texts = base.select(
+        *keep,
         "dataset_name",
         "snapshot_id",
         "source_file",
@@ -78,6 +83,7 @@ def annotate(rows: DataFrame, measure_keys: dict[str, str], strict: bool = True,
         year = F.when(F.col("has_keys"), parse_year(F.col("year_text")))
     country = F.coalesce(strip_ws(F.col("entity_text")), F.lit("None"))
     typed = texts.select(
+        *keep,
         "dataset_name",
         "snapshot_id",
         "source_file",
