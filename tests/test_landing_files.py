@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
-from strata.plans.ingest import ingest_folder
+from strata.plans.ingest import chunk_name, ingest_folder
 from strata.sources.bronze_store import BronzeStore
 from strata.sources.files import read_lines
+from strata.sources.landed import dataset_in_path
 from strata.sources.tables import DatasetSpec
 
 NOW = dt.datetime(2027, 1, 2)
@@ -67,3 +70,12 @@ def test_a_folder_is_ingested_file_by_file_and_only_once(spark, work_dir, small_
     stored = store.rows().collect()
     assert len(stored) == 301 and len({(r["source_file"], r["line_no"]) for r in stored}) == 301
     assert [r["record"] for r in stored if r["dataset_name"] == "other"] == [{"\ufeffEntity": "B", "Year": "2001", "v": "2"}]
+
+
+def test_long_paths_are_taken_apart_quickly(spark):
+    folder = "/".join("x" * 3000 for _ in range(4))
+    paths = spark.range(1000).select(F.concat(F.lit(f"/{folder}/landing/d"), "id", F.lit("/20270101_060011/chunk-000.csv")).alias("path"))
+    start = time.perf_counter()
+    found = paths.select(dataset_in_path(F.col("path")), chunk_name(F.col("path"))).collect()
+    assert time.perf_counter() - start < 10
+    assert {tuple(r) for r in found} == {(f"d{i}", "chunk-000") for i in range(1000)}
