@@ -20,6 +20,7 @@ from strata.llm.words import mix
 from strata.session import materialize
 
 SLICE = 4096
+COPIES = 1 << 16
 ROUNDING = 1e-6
 
 
@@ -35,6 +36,14 @@ def _unit(vectors: pd.Series, width: int) -> tuple[np.ndarray, np.ndarray]:
     return rows, good & np.isfinite(rows).all(axis=1)
 
 
+def portions(parts: Iterator[pd.DataFrame], times: int) -> Iterator[pd.DataFrame]:
+    """The rows in portions that stay within COPIES rows when each row is copied up to ``times`` times."""
+    step = max(1, COPIES // max(1, times))
+    for part in parts:
+        for at in range(0, len(part), step):
+            yield part.iloc[at : at + step]
+
+
 def linked_vectors(vectors: DataFrame, least_cosine: float = 0.9, pivots: int = 16) -> DataFrame:
     """Link all vectors of ``vectors`` (vec_id, embedding) with a cosine of at least ``least_cosine``.
 
@@ -90,9 +99,7 @@ def linked_vectors(vectors: DataFrame, least_cosine: float = 0.9, pivots: int =
         """Every vector once for each pair of slices in which it may have a neighbour."""
         first = np.concatenate([[0], np.cumsum(slices)])
         owner = np.repeat(np.arange(pivots), slices)
-        for part in parts:
-            if not len(part):
-                continue
+        for part in portions(parts, len(owner)):
             d = distances(part["unit"])
             cells = d.argmin(axis=1)
             own = first[cells] + (mix(part["rep"].to_numpy().view(np.uint64)) % slices[cells].astype(np.uint64)).astype(np.int64)

@@ -7,9 +7,10 @@ import io
 import zipfile
 
 import numpy as np
+import pandas as pd
 
 from strata.llm.archives import read_archives, stored_members, write_archives
-from strata.llm.vectors import linked_vectors
+from strata.llm.vectors import COPIES, linked_vectors, portions
 from strata.session import new_work_dir
 
 
@@ -57,3 +58,11 @@ def test_vectors_equal_brute_force(spark):
     assert [found[i]["component_id"] for i in range(len(rows))] == component.tolist()
     assert all(found[100 + i]["n_links"] == 0 and found[100 + i]["kept"] for i in range(len(odd)))
     assert linked_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_are_copied_in_bounded_portions():
+    parts = [pd.DataFrame({"rep": range(10_000)}), pd.DataFrame({"rep": range(10_000, 10_003)})]
+    found = list(portions(iter(parts), 150))
+    assert max(len(part) for part in found) * 150 <= COPIES
+    assert pd.concat(found)["rep"].tolist() == list(range(10_003))
+    assert [len(part) for part in portions(iter(parts[1:]), 10 * COPIES)] == [1, 1, 1]
