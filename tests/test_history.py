@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from strata.plans.history import changed_keys
+import datetime as dt
+
+from strata.plans.history import changed_keys, publication_periods
 from strata.plans.refresh import ingest_run_report
 
 FEATURES = "country string, year long, deaths double, who_region string, year_normalized double"
@@ -35,3 +37,12 @@ def test_ingest_report_has_every_enabled_dataset(spark, sf0001):
         assert r["files"] == files.get(r["dataset_name"], 0)
         assert r["succeeded"] == (r["files"] > 0) == r["verified"]
         assert r["stored"] == r["records"]
+
+
+def test_files_written_in_a_row_make_one_period(spark):
+    at = lambda minute: dt.datetime(2026, 1, 1, 0, minute)
+    writes = [("d", snapshot, at(minute)) for minute, snapshot in enumerate("aaabbab")]
+    manifest = spark.createDataFrame(writes, "dataset_name string, snapshot_id string, modified timestamp")
+    found = publication_periods(manifest).orderBy("period").collect()
+    assert [tuple(r)[1:] for r in found] == [
+        ("a", 1, at(0), at(3)), ("b", 2, at(3), at(5)), ("a", 3, at(5), at(6)), ("b", 4, at(6), None)]
