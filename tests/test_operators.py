@@ -176,3 +176,12 @@ def test_long_quoted_field(spark):
     line = f'"{"x," * 50_000}""y",2000,1'
     found = spark.createDataFrame([(line,)], "line string").select(quoted_fields(F.col("line"))).first()[0]
     assert found == ["x," * 50_000 + '"y', "2000", "1"]
+
+
+def test_reconciliation_counts_line_numbers_in_blocks(spark):
+    lines = [*range(1, 131), 5, 64, 7_000_000_000]
+    rows = spark.createDataFrame([("f", n) for n in lines], "source_file string, line_no bigint")
+    manifest = spark.createDataFrame([("d", "s", "f", 131)], "dataset_name string, snapshot_id string, path string, record_count bigint")
+    out = audit.manifest_reconciliation(manifest, rows)
+    assert [tuple(r) for r in out.select("stored", "lines", "status").collect()] == [(133, 131, "ok")]
+    assert "distinct" not in out._jdf.queryExecution().executedPlan().toString()
