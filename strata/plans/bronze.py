@@ -68,7 +68,7 @@ def schema_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def compact(store: BronzeStore) -> None:
     """Remove rows that retried writes stored twice; every snapshot switches to its distinct rows at once."""
-    store.replace(audit.dedup_bronze(store.rows(), extra=("landed_file",)), store.manifest())
+    store.replace(audit.dedup_bronze(store.rows(), extra=("landed_file",)), store.manifest(), together=True)
 
 
 def bronze_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from strata.functions.csv import quoted_fields
 from strata.plans.bronze import compact
 from strata.plans.ingest import ingest
 from strata.sources.bronze_store import BronzeStore
-from strata.sources.tables import DatasetSpec
+from strata.sources.tables import PARSE_TASKS, DatasetSpec, read_table
 from strata.operators import audit
 from strata.operators.ordering import with_position
 from strata.operators.panel import approx_summary
@@ -185,3 +185,15 @@ def test_reconciliation_counts_line_numbers_in_blocks(spark):
     out = audit.manifest_reconciliation(manifest, rows)
     assert [tuple(r) for r in out.select("stored", "lines", "status").collect()] == [(133, 131, "ok")]
     assert "distinct" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_compaction_shuffles_the_rows_of_many_files_once(spark, work_dir):
+    data = [("d", "s", f"f{n % 4}", n, {"Entity": "A", "Year": str(n)}) for n in range(40)]
+    spark.createDataFrame(data * 2, ROWS_SCHEMA).repartition(4).write.parquet(f"{work_dir}/bronze_rows.parquet")
+    spark.conf.set(PARSE_TASKS, "4")
+    try:
+        found = audit.dedup_bronze(read_table(spark, work_dir, "bronze_rows"))
+    finally:
+        spark.conf.unset(PARSE_TASKS)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(tuple(r) for r in found.drop("record").collect()) == sorted(r[:4] for r in data)
