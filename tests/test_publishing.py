@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import bronze, silver
 from strata.plans.history import publish_features
+from strata.plans.ingest import ingest
 from strata.plans.refresh import full_refresh_run
 from strata.sources.bronze_store import BronzeStore
 from strata.sources.published import PublishedTables
-from strata.sources.tables import load_registry, read_table
+from strata.sources.tables import DatasetSpec, load_registry, read_table
+
+NOW = dt.datetime(2027, 1, 1, 6)
 
 
 def test_readers_keep_the_old_table_until_the_switch(spark, work_dir):
@@ -85,3 +91,25 @@ def test_retention_keeps_the_newest_snapshots_whole(spark, sf0001, work_dir):
     assert later.manifest().count() == store.manifest().count() < manifest.count()
     with pytest.raises(ValueError):
         bronze.expire_snapshots(store, listing, keep=0)
+
+
+def test_a_version_of_the_store_has_a_folder_for_each_snapshot(spark, work_dir):
+    """Twelve chunks a snapshot, and one of them landed again later; lines made up for the test."""
+    spec = DatasetSpec("d", "http://d", "v", "value", "s", "b", None, True)
+    schema = "file_path string, line_no long, dataset_name string, landed_at timestamp, line string"
+    store = BronzeStore(spark, work_dir)
+
+    def land(*files, value=1):
+        rows = [(f"landing/d/{stamp}/chunk-{k}.csv", n, "d", NOW, line)
+                for stamp, k in files for n, line in enumerate(("Entity,Year,v", f"x,2000,{value}"))]
+        ingest(spark.createDataFrame(rows, schema), [spec], store, NOW).check()
+
+    stamps = ["20240101_000000", "20240102_000000", "20240103_000000"]
+    land(*[(stamp, k) for stamp in stamps for k in range(12)])
+    listing = spark.createDataFrame([], "path string, size_bytes long")
+    bronze.expire_snapshots(store, listing, keep=2)
+    assert len(store.rows().inputFiles()) == 2
+    land((stamps[2], 5), value=7)
+    found = store.rows().groupBy("snapshot_id", F.col("record")["v"].alias("v")).count().collect()
+    assert sorted(map(tuple, found)) == [(stamps[1], "1", 12), (stamps[2], "1", 11), (stamps[2], "7", 1)]
+    assert store.manifest().count() == 24
