@@ -4,8 +4,8 @@ Both streams are merged into one (a ``kind`` column tells them apart) so one mic
 sees them in order.  Per micro-batch, with every write keyed by the batch id so a replay overwrites
 its own output:
 
-1. the batch's rows and manifest rows of the preset datasets are added to a staging store, where the rows
-   lie by dataset and snapshot, so that a newly chosen snapshot is read without the others;
+1. the batch's rows and manifest rows of the preset datasets are added to a staging store in one write.  They
+   lie by dataset and snapshot there, so that a newly chosen snapshot is read without the others;
 2. the preset datasets' newest visible snapshots are chosen from all manifest rows seen so far
    (a snapshot counts only once its manifest rows have arrived);
 3. silver is kept for the chosen snapshots: a newly chosen snapshot is cleaned in full, otherwise
@@ -28,16 +28,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators import panel as P
 from strata.operators.silver import clean_rows, measure_keys_of
-from strata.operators.snapshots import latest_snapshots, pair_filter
+from strata.operators.snapshots import SNAPSHOT_KEYS, latest_snapshots, pair_filter
 from strata.presets import FEATURE_PRESET, GOLD_COLUMNS
 from strata.sources.bronze_store import MANIFEST_COLUMNS, ROW_COLUMNS
 
 PRESET = [p.dataset_name for p in FEATURE_PRESET]
-ROWS_SCHEMA = "dataset_name string, snapshot_id string, source_file string, line_no bigint, record map<string,string>"
-MANIFEST_SCHEMA = (
-    "dataset_name string, snapshot_id string, path string, fetched_at timestamp, source_url string, "
-    "record_count bigint, rejected_count bigint, columns array<string>, "
-    "tags struct<pipeline:string,layer:string,source:string>, modified timestamp"
+ARRIVED_SCHEMA = (
+    "row struct<source_file:string,line_no:bigint,record:map<string,string>>, "
+    "man struct<path:string,fetched_at:timestamp,source_url:string,record_count:bigint,rejected_count:bigint,"
+    "columns:array<string>,tags:struct<pipeline:string,layer:string,source:string>,modified:timestamp>, "
+    "kind string, dataset_name string, snapshot_id string, batch bigint"
 )
 SILVER_SCHEMA = (
     "dataset_name string, snapshot_id string, country string, year bigint, value double, "
@@ -84,19 +84,19 @@ class GoldMaintainer:
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        rows = batch.where(F.col("kind") == "row").select("row.*").where(F.col("dataset_name").isin(PRESET))
-        man = batch.where(F.col("kind") == "manifest").select("man.*").where(F.col("dataset_name").isin(PRESET))
-        rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "dataset_name", "snapshot_id", "batch").parquet(f"{self.root}/rows")
-        man.write.mode("overwrite").parquet(f"{self.root}/manifest/batch={batch_id}")
-        all_rows = self._read(f"{self.root}/rows", ROWS_SCHEMA + ", batch bigint").where(F.col("batch") <= batch_id)
-        rows = all_rows.where(F.col("batch") == batch_id).drop("batch")
-        all_man = self._read(f"{self.root}/manifest", MANIFEST_SCHEMA + ", batch bigint").where(F.col("batch") <= batch_id)
+        keys = [F.coalesce(f"row.{c}", f"man.{c}").alias(c) for c in SNAPSHOT_KEYS]
+        bodies = [F.col(c).dropFields(*SNAPSHOT_KEYS).alias(c) for c in ("row", "man")]
+        arrived = batch.select(*bodies, "kind", *keys, F.lit(batch_id).alias("batch")).where(F.col("dataset_name").isin(PRESET))
+        arrived.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "kind", *SNAPSHOT_KEYS, "batch").parquet(f"{self.root}/arrived")
+        stored = self._read(f"{self.root}/arrived", ARRIVED_SCHEMA).where(F.col("batch") <= batch_id)
+        all_rows = stored.where(F.col("kind") == "row").select(*SNAPSHOT_KEYS, "row.*", "batch")
+        rows = all_rows.where(F.col("batch") == batch_id)
+        all_man = stored.where(F.col("kind") == "manifest").select(*SNAPSHOT_KEYS, "man.*")
 
         prev = {r["dataset_name"]: (r["snapshot_id"], r["since"]) for r in self.state(batch_id - 1).collect()}
         prev_bounds = next(((r["lo"], r["hi"]) for r in self.state(batch_id - 1).limit(1).collect()), (None, None))
-        m = all_man.where(F.col("dataset_name").isin(PRESET))
-        chosen = {r["dataset_name"]: r["snapshot_id"] for r in latest_snapshots(m).collect()}
+        chosen = {r["dataset_name"]: r["snapshot_id"] for r in latest_snapshots(all_man).collect()}
         if set(chosen) != set(PRESET):
             self._write_state(batch_id, [], (None, None))
             return
@@ -106,7 +106,7 @@ class GoldMaintainer:
         keys = measure_keys_of(FEATURE_PRESET)
         new_rows = all_rows.where(pair_filter(fresh)) if fresh else all_rows.limit(0)
         if kept:
-            new_rows = new_rows.unionByName(rows.withColumn("batch", F.lit(batch_id).cast("long")).where(pair_filter(kept)))
+            new_rows = new_rows.unionByName(rows.where(pair_filter(kept)))
         cleaned = clean_rows(new_rows.drop("batch"), keys, strict=False).withColumn("batch", F.lit(batch_id).cast("long"))
         cleaned.write.mode("overwrite").parquet(f"{self.root}/silver/batch={batch_id}")
 
