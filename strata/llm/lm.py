@@ -7,7 +7,7 @@ partition, and the tasks' vectors are averaged.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -29,21 +29,37 @@ MERGED = 16  # models that one task adds up
 CODES = "kind int, block long, doc_id long, training boolean, codes binary, word long, code int, class int, n long"
 
 
+def pack_codes(codes: np.ndarray) -> bytes:
+    """Codes as bytes: the lowest byte of each, then the next ones.  Those of small codes are mostly zeros, which compress well."""
+    return codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_codes(texts: Iterable[bytes]) -> np.ndarray:
+    """The codes of several packed texts, one after another."""
+    places = [np.frombuffer(text, np.uint8).reshape(4, -1).T for text in texts]
+    return np.ascontiguousarray(np.concatenate(places)).view("<i4").ravel()
+
+
 def _blocks(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Texts as positions in their block's list of words (kind 0), and that list with counts (kind 1)."""
+    """Texts as positions in their block's list of words (kind 0), and that list with counts (kind 1).
+
+    The list begins with the block's most frequent words.
+    """
     number, waiting, size = TaskContext.get().partitionId() << 32, [], 0
 
     def flush() -> Iterator[pd.DataFrame]:
         words = np.concatenate([w for _, _, w, _ in waiting])
         lasts = np.concatenate([last for _, _, _, last in waiting])
         lengths = [len(w) for _, _, w, _ in waiting]
-        distinct, first, codes = np.unique(words, return_index=True, return_inverse=True)
+        distinct, first, codes, found = np.unique(words, return_index=True, return_inverse=True, return_counts=True)
+        order = np.argsort(-found, kind="stable")
+        distinct, first, codes = distinct[order], first[order], np.argsort(order)[codes]
         learned = np.repeat([t for _, t, _, _ in waiting], lengths)
         counts = np.bincount(codes[learned], minlength=len(distinct))
-        pieces = np.split(codes.astype(np.int32), np.cumsum(lengths)[:-1])
+        pieces = np.split(codes, np.cumsum(lengths)[:-1])
         texts = pd.DataFrame({
             "doc_id": [d for d, _, _, _ in waiting], "training": [t for _, t, _, _ in waiting],
-            "codes": [c.tobytes() for c in pieces]})
+            "codes": [pack_codes(c) for c in pieces]})
         yield texts.assign(kind=0, block=number, word=0, code=0, n=0, **{"class": 0})
         listed = pd.DataFrame({
             "word": distinct.view(np.int64), "code": np.arange(len(distinct)), "class": lasts[first] % CLASSES, "n": counts})
@@ -283,15 +299,20 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: int = 100) -> Dat
         own = np.where(symbols < n_frequent, 0, np.log10((c + 1) / rest[classes]))
         lengths = texts["codes"].map(len).to_numpy(np.int64) // 4
         starts = np.cumsum(lengths) - lengths
-        codes = np.frombuffer(b"".join(texts["codes"]), np.int32)
+        codes = unpack_codes(texts["codes"])
         modelled = model.log_probabilities(symbols[codes], starts) / np.log(10) + own[codes]
         return pd.DataFrame({
             "doc_id": texts["doc_id"], "training": texts["training"], "n_tokens": lengths,
             "n_known": np.add.reduceat((c > 0)[codes].astype(np.int64), starts), "train_tokens": total,
             "base_score": np.add.reduceat(base[codes], starts), "score": np.add.reduceat(modelled, starts)})
 
+    # Only words with a vector need their hash from here on; they come first by count, then by hash.
+    least = int(frequent["c"].min()) if n_frequent else 0
+    last = int(frequent["word"][frequent["c"] == least].max()) if n_frequent else 0
+    has_vector = (F.col("c") > least) | ((F.col("c") == least) & (F.col("word") <= last)) if n_frequent else F.lit(False)
     known = listed.join(counts.select("word", "c"), "word", "left").select(
-        F.col("block").alias("owner"), "word", "code", "class", F.coalesce("c", F.lit(0)).alias("c"))
+        F.col("block").alias("owner"), F.when(has_vector, F.col("word")).otherwise(0).alias("word"), "code", "class",
+        F.coalesce("c", F.lit(0)).alias("c"))
     encoded = coded.where("kind = 0").select("block", "doc_id", "training", "codes")
     return encoded.groupBy("block").cogroup(known.groupBy("owner")).applyInPandas(
         score,

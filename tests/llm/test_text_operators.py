@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from strata.llm.benchmarks import benchmark_indexes, leaks_column
 from strata.llm.language import train_language_model
 from strata.llm.licences import RULES, licences_in
-from strata.llm.lm import CLASSES, WIDTH, LogBilinearModel, score_texts
+from strata.llm.lm import CLASSES, CODES, WIDTH, LogBilinearModel, _blocks, pack_codes, score_texts, unpack_codes
 from strata.llm.minhash import near_duplicates
 from strata.llm.pieces import decode_column, encode_documents, load_piece_model
 from strata.llm.quality import train_quality_model
@@ -125,6 +125,17 @@ def test_language_model_counts_and_normalisation(spark):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_frequent_words_have_small_codes_that_compress(spark):
+    docs = texts(spark, sentences(3, 40)).select("doc_id", F.lit(True).alias("training"), F.col("text").cast("binary").alias("text"))
+    listed = docs.coalesce(1).mapInPandas(_blocks, CODES).where("kind = 1").orderBy("code").collect()
+    counts = [r["n"] for r in listed]
+    assert counts == sorted(counts, reverse=True) and counts[0] > counts[-1]
+    parts = [np.array([0, 255, 256]), np.array([70_000]), np.arange(1000) % 200]
+    packed = [pack_codes(part) for part in parts]
+    assert unpack_codes(packed).tolist() == np.concatenate(parts).tolist()
+    assert not any(packed[2][1000:])
+
+
 def test_language_model_equals_a_plain_softmax_over_groups_and_members():
     random = np.random.default_rng(1)
     words = np.sort(random.integers(-2**62, 2**62, 9)).astype(np.int64)
