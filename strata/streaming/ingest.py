@@ -74,8 +74,8 @@ class LineIngest:
         if not awaited.isEmpty():
             waited = self.spark.read.schema(LINES + ", batch bigint").parquet(f"{self.staging}/waiting").where(F.col("batch") < batch_id)
             body = body.unionByName(waited.drop("batch").join(awaited, "file_path", "left_semi"))
-        heads = ready.select("file_path", F.lit(0).cast("long").alias("line_no"), "dataset_name", F.col("header").alias("line"), "landed_at")
-        parsed = landed.parse_lines(heads.unionByName(body)).select(
+        heads = ready.select("file_path", F.lit(0).alias("line_no"), F.col("header").alias("line"))
+        parsed = landed.parse_lines(body, header_lines=heads).select(
             "file_path", "line_no", "dataset_name", "accepted", "record").persist(StorageLevel.MEMORY_AND_DISK)
         self._write_rows(parsed.where("accepted"), batch_id)
 
