@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import json
 import os
 import re
 import zlib
@@ -21,7 +22,7 @@ from strata.llm.minhash import near_duplicates
 from strata.llm.pieces import decode_column, encode_documents, load_piece_model
 from strata.llm.quality import train_quality_model
 from strata.llm.queries import document_languages, document_quality
-from strata.llm.tokens import compress, decode_range, expand, read_token_blocks, write_token_blocks
+from strata.llm.tokens import TokenEncoder, compress, decode_range, expand, read_token_blocks, write_token_blocks
 from strata.llm.words import CHUNK, word_hashes
 from strata.session import new_work_dir
 
@@ -192,6 +193,34 @@ def test_pieces_equal_the_library(spark, sf001):
     assert [model.encode(t).tolist() for t in rows] == [library.encode(t) for t in rows]
 
 
+def byte_bpe() -> str:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    words, ends = [f"w{'abcdefghij'[k % 10]}{'klmnopqrst'[k // 10]}" for k in range(100)], [f"{a}{b}" for a in ".,;:!" for b in " -\n)\""]
+    encoder = TokenEncoder(byte_bpe())
+    encoder.encode([" ".join(word + end + "so" for word in words for end in ends)])
+    assert len(encoder.known) < 400
+
+
+def test_pieces_give_the_ids_of_whole_texts():
+    # Made-up texts of characters at which a tokenizer may split.
+    parts = [" ", " ", "  ", "\n", "\t", "\r\n", "\0", "\x1c", "\x85", "\u00a0", "\u2003", "\u200b", "'", "'s", "'re", "a", "Foo", "\u00e9",
+             "e\u0301", "\u4e2d\u6587", "\u0416", "7", "\u00b2", "_", ".", ",", "\U0001f642", "<|endoftext|>", "\u00ad", "\x7f"]
+    rng = np.random.default_rng(3)
+    texts = ["".join(rng.choice(parts, rng.integers(0, 12))) for _ in range(5000)]
+    encoder = TokenEncoder(byte_bpe())
+    whole = [found.ids for found in encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in encoder.encode(texts)] == whole
+    assert [ids.tolist() for ids in encoder.encode(texts[::-1])] == whole[::-1]
+    prefixed = json.loads(byte_bpe())
+    prefixed["pre_tokenizer"]["add_prefix_space"] = True
+    encoder = TokenEncoder(json.dumps(prefixed))
+    assert encoder.encode(["a b", None])[0].tolist() == encoder.tokenizer.encode("a b", add_special_tokens=False).ids
+
+
 def test_token_blocks_equal_the_plain_tokenizer(spark):
     rows = ODD + sentences(5, 30) + ["a b \n c  d　 e ", "  lead", "<|endoftext|> x"]
     path = new_work_dir(spark, "token-test")
