@@ -13,6 +13,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ PAIRS_A_ROUND = 6000
 LEAST_COUNT = 4  # a rule takes the space of three symbols
 HASH_BITS = 20
 CACHED_PIECES = 400_000
-BATCH_CHARACTERS = 16_000_000  # texts that are encoded together
+BATCH_CHARACTERS = 8_000_000  # texts that are encoded together
 END_ID = 0
 SEPARATOR = "\0"
 UNSEEN = r"[\pZ\x00-\x20\x7f-\x{a0}]"  # white space and control characters
@@ -87,7 +88,7 @@ class TokenEncoder:
         pieces = pc.split_pattern(cut, SEPARATOR)
         piece = pieces.flatten().dictionary_encode()
 
-        ids, ends = self._encode_pieces(piece.dictionary.to_pylist())
+        ids, ends = self._encode_pieces(piece.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids, ends = join_runs(ids, ends, piece.indices.to_numpy())
         ids, ends = join_runs(ids, np.append(0, ends)[pieces.offsets.to_numpy()[1:]], unit.indices.to_numpy())
         return np.split(ids, np.append(0, ends)[units.offsets.to_numpy()[1:-1]])
@@ -95,7 +96,7 @@ class TokenEncoder:
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces one after the other, and where each piece's end."""
         known, before = self.known, self.known_before
-        missing = [piece for piece in pieces if piece not in known]
+        missing = list(filterfalse(known.__contains__, pieces))
         known.update((piece, before[piece]) for piece in missing if piece in before)
         missing = [piece for piece in missing if piece not in before]
         # The tokenizer would not split words, so they go straight to the model.
@@ -105,10 +106,10 @@ class TokenEncoder:
             known[word] = array("I", [token.id for token in tokenize(spelled)]).tobytes()
         others = [piece for piece in missing if piece not in known]
         known.update(zip(others, [ids.tobytes() for ids in self._encode_whole(others)]))
-        runs = [known[piece] for piece in pieces]
+        runs = list(map(known.__getitem__, pieces))
         if len(known) >= CACHED_PIECES:
             self.known, self.known_before = {}, known
-        return np.frombuffer(b"".join(runs), np.uint32), np.cumsum([len(run) // 4 for run in runs])
+        return np.frombuffer(b"".join(runs), np.uint32), np.cumsum(np.fromiter(map(len, runs), np.int64, len(runs)) // 4)
 
 
 def join_runs(values: np.ndarray, ends: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
